@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 
 _SEQ = "_seq"
 _ENTRY = "_entry"
+# Position given to stored current rows: before any load time.
+_STATE_SEQ = -(2**62)
 
 
 def number_loads(batch: DataFrame, load_col: str = "load_ts") -> DataFrame:
@@ -42,6 +44,11 @@ def number_loads(batch: DataFrame, load_col: str = "load_ts") -> DataFrame:
     return loads.withColumn(_SEQ, F.row_number().over(Window.orderBy(load_col)))
 
 
+def load_micros(col: str) -> Column:
+    """Microseconds since 1970 of a zone-less timestamp: an order-preserving number."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(col))
+
+
 def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
@@ -127,10 +134,10 @@ def partial_history(
     """
     keys, change_cols, payload = list(keys), list(change_cols), list(payload)
     cols = list(dict.fromkeys(change_cols + payload))
-    rows = batch.select(*keys, *cols, F.unix_micros(load_col).alias(_SEQ), F.col(load_col).alias(_ENTRY))
+    rows = batch.select(*keys, *cols, load_micros(load_col).alias(_SEQ), F.col(load_col).alias(_ENTRY))
     if current is not None:
         rows = rows.unionByName(
-            current.select(*keys, *cols, F.lit(-1).cast("long").alias(_SEQ), F.col("ts_entry").alias(_ENTRY))
+            current.select(*keys, *cols, F.lit(_STATE_SEQ).alias(_SEQ), F.col("ts_entry").alias(_ENTRY))
         )
     w = Window.partitionBy(*keys).orderBy(_SEQ)
     starts = rows.withColumn(
@@ -160,10 +167,10 @@ def member_history(
 
     Returns every membership version touched: parent, member, ts_entry, ts_arch.
     """
-    rows = batch.select(parent, member, F.unix_micros(load_col).alias(_SEQ), F.col(load_col).alias(_ENTRY))
+    rows = batch.select(parent, member, load_micros(load_col).alias(_SEQ), F.col(load_col).alias(_ENTRY))
     if current is not None:
         rows = rows.unionByName(
-            current.select(parent, member, F.lit(-1).cast("long").alias(_SEQ), F.col("ts_entry").alias(_ENTRY))
+            current.select(parent, member, F.lit(_STATE_SEQ).alias(_SEQ), F.col("ts_entry").alias(_ENTRY))
         )
     by_parent = Window.partitionBy(parent).orderBy(_SEQ)
     # Loads at which the parent was present: the previous and next one.
@@ -175,7 +182,7 @@ def member_history(
     # Entry time of the parent's next present load, to close memberships.
     rows = rows.withColumn(
         "_next_entry",
-        F.min(F.when(F.col(_SEQ) > -1, F.col(_ENTRY))).over(by_parent.rangeBetween(1, Window.unboundedFollowing)),
+        F.min(_ENTRY).over(by_parent.rangeBetween(1, Window.unboundedFollowing)),
     )
     by_member = Window.partitionBy(parent, member).orderBy(_SEQ)
     prev_seq = F.lag(_SEQ).over(by_member)
