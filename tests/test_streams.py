@@ -91,4 +91,4 @@ def test_size_labels(spark):
 
     df = spark.createDataFrame([(10239,), (10240,), (10 * 1024 * 1024,), (5 * 1024**4,)], "n long")
     got = [r[0] for r in df.select(O.size_label(df.n)).collect()]
-    assert got == ["10239 bytes", "10 kB", "10240 kB", "5120 GB"]
+    assert got == ["10239 bytes", "10 kB", "10 MB", "5120 GB"]
