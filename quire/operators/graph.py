@@ -56,13 +56,14 @@ def pagerank(
             .agg(F.sum(F.col("rank") * F.col("w")).alias("_in"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = cut_lineage(
-            ranks.join(contrib, "node", "left").select(
-                "node", "dangling",
-                (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("_prev"),
-            )
+        new = ranks.join(contrib, "node", "left").select(
+            "node", "dangling",
+            (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("_prev"),
         )
+        # Each round reads the previous ranks twice, so an uncut plan would
+        # double per round: every round is written to the checkpoint folder.
+        new = cut_lineage(new)
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.keys import ABSTRACT_PLACEHOLDER, path_art, path_jour, path_pub, uuid_md5
@@ -36,13 +36,17 @@ def _date_ok(c: str) -> Column:
     )
 
 
-def coerce_papers(feed: DataFrame) -> DataFrame:
-    """Collapse exact repeats and type the fields; attach the first failing reason.
+def coerce_papers(feed: DataFrame, collapse_repeats: bool = True) -> DataFrame:
+    """Type the fields and attach the first failing reason.
 
     Adds typed columns ``date_v``, ``year_v``, ``firstpage_v``, ``lastpage_v``
     and ``reason`` (NULL when the row passes). Missing values become NULL.
+    Exact repeats collapse to one row unless ``collapse_repeats`` is off (for
+    consumers that deduplicate later anyway, saving a shuffle of the feed).
     """
-    rows = feed.select(*FEED_COLUMNS).distinct()
+    rows = feed.select(*FEED_COLUMNS)
+    if collapse_repeats:
+        rows = rows.distinct()
     reason = (
         F.when(~_date_ok("date"), "bad_date")
         .when(~_int_ok("year"), "bad_year")
@@ -106,10 +110,10 @@ def classify_papers(feed: DataFrame, registry: DataFrame) -> DataFrame:
     """
     coerced = resolve_by_parts(coerce_papers(feed), registry)
     candidate = F.col("reason").isNull() & F.col("aid").isNotNull()
-    per_load = (
-        coerced.where(candidate).groupBy("aid", "load_ts").agg(F.count("*").alias("_n"))
-    )
-    flagged = coerced.join(per_load, ["aid", "load_ts"], "left")
+    # Unresolved rows are spread by their own path, so they never pile up in
+    # one window group; resolved rows of one paper and load meet in one group.
+    group = Window.partitionBy(F.coalesce(F.col("aid"), F.concat(F.lit("?"), F.col("aref"))), "load_ts")
+    flagged = coerced.withColumn("_n", F.sum(candidate.cast("int")).over(group))
     reason = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
         .when(F.col("aid").isNull(), "unresolved")

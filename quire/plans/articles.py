@@ -198,3 +198,56 @@ def paper_enrichment_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.join(loads, "aref", "left").select(
         "aid", "aref", F.coalesce("n_loads", F.lit(0)).alias("n_loads"), "last_loaded"
     )
+
+
+# Reference SQL (DuckDB dialect): article paths of registered journals, each
+# with its ID and first discovery.
+ARTICLE_REGISTRY_SQL = r"""
+WITH journals AS ({journals}),
+paths AS (
+    SELECT aref, min(ts_entry) AS ts_entry
+    FROM article_inbox
+    WHERE starts_with(aref, '/a/')
+    GROUP BY aref
+)
+SELECT regexp_replace(md5(substr(aref, 4, 3) || substr(aref, 8, 6) || substr(aref, 15)),
+                      '^(.{{8}})(.{{4}})(.{{4}})(.{{4}})(.{{12}})$', '\1-\2-\3-\4-\5') AS aid,
+       aref, substr(aref, 4, 3) AS pub, substr(aref, 8, 6) AS jour, substr(aref, 15) AS art, ts_entry
+FROM paths p
+WHERE EXISTS (SELECT 1 FROM journals j WHERE j.pub = substr(p.aref, 4, 3) AND j.jour = substr(p.aref, 8, 6))
+""".format(journals=J.JOURNAL_REGISTRY_SQL)
+
+# Reference SQL: keys held more than once per load, and NULL keys, per feed.
+KEY_VIOLATIONS_SQL = r"""
+WITH keyed AS (
+    SELECT 'journal_feed' AS table_name, load_ts AS load_time, rtrim(kuerzel) AS key_value FROM journal_feed
+    UNION ALL
+    SELECT 'paper_feed', load_ts, aref FROM paper_feed
+    UNION ALL
+    SELECT 'article_inbox', ts_entry, aref FROM article_inbox
+),
+counted AS (
+    SELECT table_name, load_time, key_value, count(*) AS n_rows FROM keyed GROUP BY ALL
+)
+SELECT table_name, load_time, key_value,
+       CASE WHEN key_value IS NULL THEN 'null' ELSE 'duplicate' END AS problem, n_rows
+FROM counted
+WHERE key_value IS NULL OR n_rows > 1
+"""
+
+# Reference SQL: registered articles per journal and year read from the path.
+JOURNAL_YEAR_OUTPUT_SQL = r"""
+WITH registry AS ({registry})
+SELECT pub, jour, CAST(regexp_extract(art, '^v[0-9]+y([0-9]{{4}})', 1) AS INTEGER) AS year, count(*) AS n_articles
+FROM registry
+WHERE regexp_extract(art, '^v[0-9]+y([0-9]{{4}})', 1) <> ''
+GROUP BY ALL
+""".format(registry=ARTICLE_REGISTRY_SQL)
+
+# Reference SQL: per registered article, how often and when its page was loaded.
+ENRICHMENT_BACKLOG_SQL = r"""
+WITH registry AS ({registry}),
+loads AS (SELECT aref, count(DISTINCT load_ts) AS n_loads, max(load_ts) AS last_loaded FROM paper_feed GROUP BY aref)
+SELECT r.aid, r.aref, coalesce(l.n_loads, 0) AS n_loads, l.last_loaded
+FROM registry r LEFT JOIN loads l ON l.aref = r.aref
+""".format(registry=ARTICLE_REGISTRY_SQL)

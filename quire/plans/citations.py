@@ -166,3 +166,64 @@ def approx_citation_quantiles(spark: SparkSession, tables_dir: str, accuracy: in
     return est.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("q"), F.col("_v").alias("v"))).alias("_p")
     ).select(F.col("_p.q").alias("q"), F.col("_p.v").cast("long").alias("value"))
+
+
+# Reference SQL (DuckDB dialect): the merged distinct citation graph.
+CITATION_GRAPH_SQL = r"""
+WITH edges AS (
+    SELECT referrer, referent, load_ts, true AS r, false AS c FROM reference_edges
+    UNION ALL
+    SELECT CASE WHEN ends_with(referrer, '.html') THEN left(referrer, length(referrer) - 5) ELSE referrer END,
+           referent, load_ts, false, true
+    FROM citation_edges
+)
+SELECT referrer, referent, bool_or(r) AS in_references, bool_or(c) AS in_citations, min(load_ts) AS first_seen
+FROM edges
+WHERE referrer IS NOT NULL AND referent IS NOT NULL AND referrer <> '' AND referent <> '' AND referrer <> referent
+GROUP BY referrer, referent
+"""
+
+# Reference SQL: distinct citing items per cited item, and how many are articles.
+CITATION_COUNTS_SQL = r"""
+WITH graph AS ({graph})
+SELECT referent, count(*) AS n_citing, sum(CASE WHEN starts_with(referrer, '/a/') THEN 1 ELSE 0 END) AS n_citing_articles
+FROM graph GROUP BY referent
+""".format(graph=CITATION_GRAPH_SQL)
+
+# Reference SQL: the hundred most cited items.
+TOP_CITED_SQL = r"""
+WITH counts AS ({counts})
+SELECT CAST(row_number() OVER (ORDER BY n_citing DESC, referent) AS INTEGER) AS place, referent, n_citing
+FROM counts
+ORDER BY n_citing DESC, referent
+LIMIT 100
+""".format(counts=CITATION_COUNTS_SQL)
+
+# Reference SQL: distinct article-to-article pairs per journal pair.
+JOURNAL_CITATION_MATRIX_SQL = r"""
+WITH graph AS ({graph})
+SELECT substr(referrer, 4, 3) || '/' || substr(referrer, 8, 6) AS citing_journal,
+       substr(referent, 4, 3) || '/' || substr(referent, 8, 6) AS cited_journal,
+       count(*) AS n_pairs,
+       substr(referrer, 4, 3) || '/' || substr(referrer, 8, 6) = substr(referent, 4, 3) || '/' || substr(referent, 8, 6) AS self
+FROM graph
+WHERE starts_with(referrer, '/a/') AND starts_with(referent, '/a/')
+GROUP BY ALL
+""".format(graph=CITATION_GRAPH_SQL)
+
+# Reference SQL: pairs of items citing each other.
+MUTUAL_CITATIONS_SQL = r"""
+WITH graph AS ({graph})
+SELECT g.referrer AS item_a, g.referent AS item_b
+FROM graph g JOIN graph h ON h.referrer = g.referent AND h.referent = g.referrer
+WHERE g.referrer < g.referent
+""".format(graph=CITATION_GRAPH_SQL)
+
+# Reference SQL: cited article paths that are not registered articles.
+DANGLING_REFERENCES_SQL = r"""
+WITH graph AS ({graph}), registry AS ({registry})
+SELECT referent, count(*) AS n_citing
+FROM graph
+WHERE starts_with(referent, '/a/') AND referent NOT IN (SELECT aref FROM registry)
+GROUP BY referent
+""".format(graph=CITATION_GRAPH_SQL, registry=A.ARTICLE_REGISTRY_SQL)

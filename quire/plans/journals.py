@@ -225,3 +225,32 @@ def journal_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count_distinct("load_ts").alias("n_loads"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect, feeds registered as views by table name):
+# journals registered from valid ranking rows, names from the earliest load.
+JOURNAL_REGISTRY_SQL = r"""
+WITH rows AS (
+    SELECT DISTINCT kuerzel, rank, journal, publisher, factor, adj_citations, n_articles, n_citations,
+           load_ts, rtrim(kuerzel) AS code
+    FROM journal_feed
+),
+well_formed AS (
+    SELECT * FROM rows WHERE length(code) = 10 AND substr(code, 4, 1) = '/'
+),
+valid AS (
+    SELECT * FROM (
+        SELECT *, count(*) OVER (PARTITION BY load_ts, code) AS n_variants FROM well_formed
+    ) WHERE n_variants = 1
+),
+firsts AS (
+    SELECT substr(code, 1, 3) AS pub, substr(code, 5, 6) AS jour, journal, publisher, load_ts,
+           row_number() OVER (PARTITION BY code ORDER BY load_ts) AS rn
+    FROM valid
+)
+SELECT pub, jour, journal, publisher,
+       regexp_replace(md5(pub || '/' || jour), '^(.{8})(.{4})(.{4})(.{4})(.{12})$', '\1-\2-\3-\4-\5') AS jid,
+       load_ts AS ts_entry
+FROM firsts
+WHERE rn = 1
+"""

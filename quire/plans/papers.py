@@ -42,8 +42,12 @@ def core_versions(
     feed: DataFrame, registry: DataFrame, current: DataFrame | None = None
 ) -> DataFrame:
     """Core versions (with the internal ``change_key`` and ``abstract_raw``)."""
-    rows = accepted_core_rows(classify_papers(feed, registry))
-    return partial_history(rows, ["aid"], ["change_key"], _PAYLOAD, current=current)
+    return partial_core_versions(classify_papers(feed, registry), current=current)
+
+
+def partial_core_versions(classified: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Core versions from already classified rows (see ``classify_papers``)."""
+    return partial_history(accepted_core_rows(classified), ["aid"], ["change_key"], _PAYLOAD, current=current)
 
 
 def member_rows(feed: DataFrame, registry: DataFrame, kind: str) -> DataFrame:
@@ -52,9 +56,12 @@ def member_rows(feed: DataFrame, registry: DataFrame, kind: str) -> DataFrame:
     A row gets an aid only when its path equals a registered path exactly.
     """
     list_col, member_col = MEMBER_LISTS[kind]
-    valid = coerce_papers(feed).where(F.col("reason").isNull())
+    # Members are deduplicated per (aid, member, load), so exact repeats need no separate pass.
+    valid = coerce_papers(feed, collapse_repeats=False).where(F.col("reason").isNull())
     keyed = valid.select("aref", "load_ts", list_col).join(registry.select("aref", "aid"), "aref")
-    return explode_members(keyed, list_col, member_col)
+    # Shuffling by paper once, before exploding, serves the de-duplication and
+    # both windows of the fold: the lists travel unexploded and only once.
+    return explode_members(keyed.repartition("aid"), list_col, member_col)
 
 
 def member_versions(

@@ -164,7 +164,8 @@ def paper_topic_clusters(spark: SparkSession, tables_dir: str, k: int = 20, seed
     """
     core = current_rows(P._core(spark, tables_dir))
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("abstract", F.lit("")))
-    docs = core.select("aid", word_tokens(text).alias("words")).where(F.size("words") > 0)
+    # Persisted: the vocabulary, IDF and every k-means round pass over the words.
+    docs = core.select("aid", word_tokens(text).alias("words")).where(F.size("words") > 0).persist()
     pipeline = Pipeline(stages=[
         StopWordsRemover(inputCol="words", outputCol="terms"),
         CountVectorizer(inputCol="terms", outputCol="tf", minDF=2.0, vocabSize=1 << 16),

@@ -169,6 +169,7 @@ class ArticlePipeline(LoadPipeline):
             runs.unpersist()
             return None
         journals = self.journals if self.journals is not None else self.wh.current("idx_jid", REGISTRY_SCHEMA)
+        journals = journals.select("pub", "jour").persist()
         old = self.wh.current("idx_aid", ARTICLE_SCHEMA)
         base = old.count()
         registry, rejected = A.register_articles(fresh, journals, current=old)
@@ -187,8 +188,8 @@ class ArticlePipeline(LoadPipeline):
             AU.audit_rows(AU.registry_sizes(added, runs, base), "idx_aid", "insert"),
         ]
         self.wh.write("triggered_tab_monitor", AU.union_all(audit), batch_id)
-        registry.unpersist()
-        runs.unpersist()
+        for df in (registry, runs, journals):
+            df.unpersist()
         return newest
 
 
@@ -206,19 +207,23 @@ class PaperPipeline(LoadPipeline):
         loads = fresh.select("load_ts").distinct().persist()
         newest = loads.agg(F.max("load_ts")).first()[0]
         registry = self.registry if self.registry is not None else self.wh.current("idx_aid", ARTICLE_SCHEMA)
-        classified = classify_papers(fresh, registry)
+        # The registry and the classified rows feed the rejects, the core fold
+        # and three member folds: compute each once.
+        registry = registry.select("aid", "aref", "pub", "jour", "art").persist()
+        classified = classify_papers(fresh, registry).persist()
         rejects = classified.where(F.col("reason").isNotNull()).select(*PAPER_COLUMNS, "reason")
         stale_rows = stale.select(*PAPER_COLUMNS, F.lit("stale_load").alias("reason"))
         self.wh.write("pap_info_rejects", rejects.unionByName(stale_rows), batch_id)
         if newest is None:
-            loads.unpersist()
+            for df in (loads, registry, classified):
+                df.unpersist()
             return None
         self.put_current("lz_pap_info", _newest(fresh, "load_ts").select(*PAPER_COLUMNS), batch_id, versions)
         raw_sizes = fresh.groupBy("load_ts").agg(F.count("*").alias("nrows"))
         audit = [AU.audit_rows(raw_sizes, "lz_pap_info", "overwrite")]
 
         core_current = self.wh.current("ct_pap_info_core", CORE_SCHEMA).drop("ts_arch")
-        core = P.core_versions(fresh, registry, current=core_current).persist()
+        core = P.partial_core_versions(classified, current=core_current).persist()
         audit += self.history_outputs("pap_info_core", core, CORE_SCHEMA, loads, batch_id, versions)
         for kind, name in MEMBER_TABLES.items():
             col = P.MEMBER_LISTS[kind][1]
@@ -234,8 +239,8 @@ class PaperPipeline(LoadPipeline):
         self.put_current("lz_references", refs.select("referrer", "referent"), batch_id, versions)
         self.put_current("lz_citations", cits.select("referent", "referrer"), batch_id, versions)
         self.wh.write("triggered_tab_monitor", AU.union_all(audit), batch_id)
-        core.unpersist()
-        loads.unpersist()
+        for df in (core, loads, registry, classified):
+            df.unpersist()
         return newest
 
 

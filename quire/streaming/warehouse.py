@@ -48,6 +48,11 @@ class Warehouse:
         row = commits.orderBy(F.desc("batch_id")).limit(1).collect()
         return row[0].asDict(recursive=True) if row else None
 
+    def next_batch_id(self) -> int:
+        """The id a batch applied outside a stream should use: after the last commit."""
+        last = self.last_commit()
+        return 0 if last is None else last["batch_id"] + 1
+
     def write(self, table: str, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.folder(table)}/batch_id={batch_id}")
 
