@@ -119,15 +119,18 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
         ).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     )
     nodes = edges.select(F.col("u").alias("node")).union(edges.select(F.col("v").alias("node"))).distinct()
+    fingerprint = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("x")]
+    before = edges.agg(*fingerprint).first()
     for _ in range(max_rounds):
-        large = cut_lineage(_large_star(edges))
-        small = cut_lineage(_small_star(large))
-        changed = (
-            small.select("u", "v").exceptAll(edges.select("u", "v")).limit(1).count()
-            + edges.select("u", "v").exceptAll(small.select("u", "v")).limit(1).count()
+        small = cut_lineage(_small_star(_large_star(edges)))
+        after = small.agg(*fingerprint).first()
+        # A different size or hash fingerprint proves a change; equal ones are
+        # confirmed with an exact set comparison before stopping.
+        same = tuple(after) == tuple(before) and (
+            small.exceptAll(edges).limit(1).count() == 0 and edges.exceptAll(small).limit(1).count() == 0
         )
-        edges = small
-        if changed == 0:
+        edges, before = small, after
+        if same:
             break
     # At the fixed point each edge is (node, smallest node of its component).
     links = edges.select(F.col("u").alias("node"), F.col("v").alias("component")).where(

@@ -61,6 +61,12 @@ def shared_group_pairs(
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("_n_normal"))
     )
+    # Whether any group is hot is one scalar; without hot groups the pairs
+    # found through normal groups are the whole answer.
+    if sizes.where(F.col("_size") > hot_size).limit(1).count() == 0:
+        return normal_pairs.where(F.col("_n_normal") >= min_shared).select(
+            "item_a", "item_b", F.col("_n_normal").cast("long").alias("n_shared")
+        )
     hot_sets = hot.groupBy("i").agg(F.array_sort(F.collect_set("g")).alias("_hot"))
     ha = hot_sets.select(F.col("i").alias("item_a"), F.col("_hot").alias("_hot_a"))
     hb = hot_sets.select(F.col("i").alias("item_b"), F.col("_hot").alias("_hot_b"))

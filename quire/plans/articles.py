@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.keys import article_id, is_article_path, path_art, path_jour, path_pub
 from quire.operators.history import current_rows
+from quire.operators.quality import find_orphans
 from quire.plans import journals as J
 from quire.sources.feeds import ARTICLE_INBOX, JOURNAL_FEED, PAPER_FEED, REFERENCE_EDGES, read_feed
 
@@ -148,21 +149,15 @@ def orphan_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     journals, registry, _ = build_registries(spark, tables_dir)
     inbox = parse_article_paths(read_feed(spark, tables_dir, ARTICLE_INBOX))
-    inbox_orphans = inbox.join(journals.select("pub", "jour"), ["pub", "jour"], "left_anti").select(
-        F.lit("inbox_journal").alias("relation"), F.col("aref").alias("orphan_key")
-    )
-    arefs = registry.select("aref")
-    papers = read_feed(spark, tables_dir, PAPER_FEED).select("aref").where(F.col("aref").isNotNull())
-    paper_orphans = papers.join(arefs, "aref", "left_anti").select(
-        F.lit("paper_article").alias("relation"), F.col("aref").alias("orphan_key")
-    )
-    refs = read_feed(spark, tables_dir, REFERENCE_EDGES).select(F.col("referrer").alias("aref")).where(
-        F.col("aref").isNotNull()
-    )
-    ref_orphans = refs.join(arefs, "aref", "left_anti").select(
-        F.lit("reference_article").alias("relation"), F.col("aref").alias("orphan_key")
-    )
-    return inbox_orphans.unionByName(paper_orphans).unionByName(ref_orphans).distinct()
+    papers = read_feed(spark, tables_dir, PAPER_FEED).select("aref")
+    refs = read_feed(spark, tables_dir, REFERENCE_EDGES).select(F.col("referrer").alias("aref"))
+    checks = [
+        ("inbox_journal", find_orphans(inbox, journals, ["pub", "jour"])),
+        ("paper_article", find_orphans(papers, registry, ["aref"])),
+        ("reference_article", find_orphans(refs, registry, ["aref"])),
+    ]
+    parts = [df.select(F.lit(name).alias("relation"), F.col("aref").alias("orphan_key")).distinct() for name, df in checks]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def key_violation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
