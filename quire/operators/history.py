@@ -172,17 +172,18 @@ def member_history(
         rows = rows.unionByName(
             current.select(parent, member, F.lit(_STATE_SEQ).alias(_SEQ), F.col("ts_entry").alias(_ENTRY))
         )
-    by_parent = Window.partitionBy(parent).orderBy(_SEQ)
-    # Loads at which the parent was present: the previous and next one.
+    # Loads at which the parent was present: the previous and the next one,
+    # with the next one's time to close memberships. Both are running
+    # aggregates over frames that start unbounded (ascending for the previous,
+    # descending for the next), which Spark evaluates incrementally, so even a
+    # parent present in every load costs linear time.
+    before = Window.partitionBy(parent).orderBy(_SEQ).rangeBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(parent).orderBy(F.desc(_SEQ)).rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.select(
         "*",
-        F.max(_SEQ).over(by_parent.rangeBetween(Window.unboundedPreceding, -1)).alias("_prev_p"),
-        F.min(_SEQ).over(by_parent.rangeBetween(1, Window.unboundedFollowing)).alias("_next_p"),
-    )
-    # Entry time of the parent's next present load, to close memberships.
-    rows = rows.withColumn(
-        "_next_entry",
-        F.min(_ENTRY).over(by_parent.rangeBetween(1, Window.unboundedFollowing)),
+        F.max(_SEQ).over(before).alias("_prev_p"),
+        F.min(_SEQ).over(after).alias("_next_p"),
+        F.min(_ENTRY).over(after).alias("_next_entry"),
     )
     by_member = Window.partitionBy(parent, member).orderBy(_SEQ)
     prev_seq = F.lag(_SEQ).over(by_member)
