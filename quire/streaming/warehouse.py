@@ -30,6 +30,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.pipeline = pipeline
+        self._last: dict | None = None
+        self._known = False
 
     def folder(self, table: str) -> str:
         return f"{self.root}/{table}/pipeline={self.pipeline}"
@@ -41,12 +43,17 @@ class Warehouse:
             return None
 
     def last_commit(self) -> dict | None:
-        """The newest committed batch: batch_id, last applied load and table versions."""
-        commits = self._read(self.folder(COMMITS))
-        if commits is None:
-            return None
-        row = commits.orderBy(F.desc("batch_id")).limit(1).collect()
-        return row[0].asDict(recursive=True) if row else None
+        """The newest committed batch: batch_id, last applied load and table versions.
+
+        Read once per instance and then kept up to date by ``commit``; a
+        pipeline owns its log, so no one else commits to it meanwhile.
+        """
+        if not self._known:
+            commits = self._read(self.folder(COMMITS))
+            row = commits.orderBy(F.desc("batch_id")).limit(1).collect() if commits is not None else []
+            self._last = row[0].asDict(recursive=True) if row else None
+            self._known = True
+        return self._last
 
     def next_batch_id(self) -> int:
         """The id a batch applied outside a stream should use: after the last commit."""
@@ -61,6 +68,8 @@ class Warehouse:
         row = [(batch_id, last_load, versions)]
         df = self.spark.createDataFrame(row, "batch_id long, last_load timestamp_ntz, versions map<string,bigint>")
         df.write.mode("overwrite").parquet(f"{self.folder(COMMITS)}/batch={batch_id}")
+        self._last = {"batch_id": batch_id, "last_load": last_load, "versions": dict(versions)}
+        self._known = True
 
     def current(self, table: str, schema: str) -> DataFrame:
         """The committed version of a current table (empty when never written)."""
