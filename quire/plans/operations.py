@@ -20,53 +20,51 @@ MEMBER_TABLES = {"authors": "pap_info_authors", "author_ids": "pap_info_author_s
                  "subject_codes": "pap_info_jel_codes"}
 
 
-def _history_audit(versions: DataFrame, loads: DataFrame, name: str) -> list[DataFrame]:
-    return [
-        AU.audit_rows(AU.current_sizes(versions, loads), f"ct_{name}", "merge"),
-        AU.audit_rows(AU.archive_sizes(versions, loads), f"arch_{name}", "insert"),
-    ]
-
-
 def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of every table each load job writes, after each of its loads.
 
-    Derived from the one-pass histories: a table's size after a load is the
-    number of rows that entered minus those that left up to that load, so the
-    whole log costs a few aggregations instead of one job per load.
+    Derived from the one-pass histories without writing any table: a table's
+    size after a load is the number of rows that entered minus those that
+    left up to that load, so the whole log costs a few aggregations instead of
+    one job per load.
     """
     # Journal loads (loads without a valid row are refused and not logged).
     feed = read_feed(spark, tables_dir, JOURNAL_FEED)
     valid = J.valid_journal_rows(spark, tables_dir)
     loads = valid.select("load_ts").distinct()
-    parts = [
-        AU.audit_rows(feed.join(loads, "load_ts", "left_semi").groupBy("load_ts").agg(F.count("*").alias("nrows")),
-                      "lz_journal_info", "overwrite"),
-        AU.audit_rows(AU.registry_sizes(J.journal_registry(valid), loads), "idx_jid", "insert"),
-    ]
     versions = J.metric_versions(valid)
+    events = [AU.registry_events(J.journal_registry(valid), "idx_jid")]
+    ops = {"idx_jid": "insert"}
     for metric, name in METRIC_TABLES.items():
-        parts += _history_audit(versions.where(F.col("metric") == metric), loads, name)
+        events.append(AU.history_events(versions.where(F.col("metric") == metric), name))
+        ops.update({f"ct_{name}": "merge", f"arch_{name}": "insert"})
+    parts = [
+        AU.sizes_after_loads(AU.union_all(events), loads, ops),
+        AU.per_load_counts(feed.join(loads, "load_ts", "left_semi"), loads, "lz_journal_info", "overwrite"),
+    ]
 
     # Discovery runs.
     inbox = read_feed(spark, tables_dir, ARTICLE_INBOX)
     _, registry, _ = A.build_registries(spark, tables_dir)
     runs = inbox.select(F.col("ts_entry").alias("load_ts")).distinct()
-    left = inbox.join(registry.select("aref"), "aref", "left_anti").groupBy(F.col("ts_entry").alias("load_ts")).agg(
-        F.count("*").alias("nrows")
-    )
-    left = runs.join(left, "load_ts", "left").select("load_ts", F.coalesce("nrows", F.lit(0)).alias("nrows"))
+    left = inbox.join(registry.select("aref"), "aref", "left_anti")
     parts += [
-        AU.audit_rows(left, "lz_aref_inbox", "overwrite"),
-        AU.audit_rows(AU.registry_sizes(registry, runs), "idx_aid", "insert"),
+        AU.sizes_after_loads(AU.registry_events(registry, "idx_aid"), runs, {"idx_aid": "insert"}),
+        AU.per_load_counts(left, runs, "lz_aref_inbox", "overwrite", load_col="ts_entry"),
     ]
 
     # Paper loads.
     papers = read_feed(spark, tables_dir, PAPER_FEED)
     paper_loads = papers.select("load_ts").distinct()
-    parts.append(AU.audit_rows(papers.groupBy("load_ts").agg(F.count("*").alias("nrows")), "lz_pap_info", "overwrite"))
-    parts += _history_audit(P.core_versions(papers, registry), paper_loads, "pap_info_core")
+    events = [AU.history_events(P.core_versions(papers, registry), "pap_info_core")]
+    ops = {"ct_pap_info_core": "merge", "arch_pap_info_core": "insert"}
     for kind, name in MEMBER_TABLES.items():
-        parts += _history_audit(P.member_versions(papers, registry, kind), paper_loads, name)
+        events.append(AU.history_events(P.member_versions(papers, registry, kind), name))
+        ops.update({f"ct_{name}": "merge", f"arch_{name}": "insert"})
+    parts += [
+        AU.sizes_after_loads(AU.union_all(events), paper_loads, ops),
+        AU.per_load_counts(papers, paper_loads, "lz_pap_info", "overwrite"),
+    ]
     return AU.union_all(parts)
 
 

@@ -39,3 +39,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cap_arrow_batch(spark: SparkSession, rows: int = 256) -> None:
+    """Keep Arrow batches of whole web pages small.
+
+    ``mapInPandas`` hands Python ``spark.sql.execution.arrow.maxRecordsPerBatch``
+    rows at a time (10,000 by default); with pages of a few hundred KB that is
+    gigabytes per batch. The setting is only lowered, never raised.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(key, "10000"))
+    if current <= 0 or current > rows:
+        spark.conf.set(key, str(rows))

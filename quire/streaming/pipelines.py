@@ -97,18 +97,26 @@ class LoadPipeline:
         self.wh.write(table, df, batch_id)
         versions[table] = batch_id
 
+    def base_count(self, table: str, schema: str) -> int:
+        """Rows of a table before this batch; no job when it was never written."""
+        last = self.wh.last_commit()
+        if last is None:
+            return 0
+        if table.startswith(("ct_", "idx_", "lz_")) and table not in (last.get("versions") or {}):
+            return 0
+        return self.wh.table(table, schema).count()
+
     def history_outputs(
-        self, name: str, merged: DataFrame, schema: str, loads: DataFrame, batch_id: int, versions: dict
-    ) -> list[DataFrame]:
-        """Write a history's current and archive tables; return their audit rows."""
-        ct_base = self.wh.current(f"ct_{name}", schema).count()
-        arch_base = self.wh.appended(f"arch_{name}", schema).count()
+        self, name: str, merged: DataFrame, schema: str, batch_id: int, versions: dict,
+        events: list, ops: dict, bases: dict,
+    ) -> None:
+        """Write a history's current and archive tables; collect their audit events."""
+        for table, op in ((f"ct_{name}", "merge"), (f"arch_{name}", "insert")):
+            bases[table] = self.base_count(table, schema)
+            ops[table] = op
         self.put_current(f"ct_{name}", merged.where(F.col("ts_arch").isNull()), batch_id, versions)
         self.wh.write(f"arch_{name}", merged.where(F.col("ts_arch").isNotNull()), batch_id)
-        return [
-            AU.audit_rows(AU.current_sizes(merged, loads, ct_base), f"ct_{name}", "merge"),
-            AU.audit_rows(AU.archive_sizes(merged, loads, arch_base), f"arch_{name}", "insert"),
-        ]
+        events.append(AU.history_events(merged, name))
 
 
 class JournalPipeline(LoadPipeline):
@@ -128,16 +136,13 @@ class JournalPipeline(LoadPipeline):
             loads.unpersist()
             return None
         old_registry = self.wh.current("idx_jid", REGISTRY_SCHEMA)
-        base_registry = old_registry.count()
+        bases = {"idx_jid": self.base_count("idx_jid", REGISTRY_SCHEMA)}
+        ops = {"idx_jid": "insert"}
         added = journal_registry(valid).join(old_registry.select("pub", "jour"), ["pub", "jour"], "left_anti")
         self.put_current("idx_jid", old_registry.unionByName(added), batch_id, versions)
         applied = fresh.join(loads, "load_ts", "left_semi")
         self.put_current("lz_journal_info", _newest(applied, "load_ts").select(*JOURNAL_COLUMNS), batch_id, versions)
-        raw_sizes = applied.groupBy("load_ts").agg(F.count("*").alias("nrows"))
-        audit = [
-            AU.audit_rows(raw_sizes, "lz_journal_info", "overwrite"),
-            AU.audit_rows(AU.registry_sizes(added, loads, base_registry), "idx_jid", "insert"),
-        ]
+        events = [AU.registry_events(added, "idx_jid")]
         stacked = None
         for metric, name in METRIC_TABLES.items():
             part = self.wh.current(f"ct_{name}", METRIC_SCHEMA).select("pub", "jour", "metric", "value", "ts_entry")
@@ -145,8 +150,11 @@ class JournalPipeline(LoadPipeline):
         merged = J.metric_versions(valid, current=stacked).persist()
         for metric, name in METRIC_TABLES.items():
             part = merged.where(F.col("metric") == metric)
-            audit += self.history_outputs(name, part, METRIC_SCHEMA, loads, batch_id, versions)
-        self.wh.write("triggered_tab_monitor", AU.union_all(audit), batch_id)
+            self.history_outputs(name, part, METRIC_SCHEMA, batch_id, versions, events, ops, bases)
+        audit = AU.sizes_after_loads(AU.union_all(events), loads, ops, bases).unionByName(
+            AU.per_load_counts(applied, loads, "lz_journal_info", "overwrite")
+        )
+        self.wh.write("triggered_tab_monitor", audit, batch_id)
         for df in (merged, valid, loads):
             df.unpersist()
         return newest
@@ -171,7 +179,7 @@ class ArticlePipeline(LoadPipeline):
         journals = self.journals if self.journals is not None else self.wh.current("idx_jid", REGISTRY_SCHEMA)
         journals = journals.select("pub", "jour").persist()
         old = self.wh.current("idx_aid", ARTICLE_SCHEMA)
-        base = old.count()
+        base = self.base_count("idx_aid", ARTICLE_SCHEMA)
         registry, rejected = A.register_articles(fresh, journals, current=old)
         registry = registry.persist()
         self.wh.write("aref_rejects", rejected.unionByName(
@@ -180,14 +188,11 @@ class ArticlePipeline(LoadPipeline):
         self.put_current("lz_aref_inbox", A.drain_inbox(fresh, registry), batch_id, versions)
         added = registry.join(old.select("aref"), "aref", "left_anti")
         # Rows left in the inbox after each run: its rows whose path is not registered.
-        left = fresh.join(registry.select("aref"), "aref", "left_anti").groupBy(
-            F.col("ts_entry").alias("load_ts")).agg(F.count("*").alias("nrows"))
-        left = runs.join(left, "load_ts", "left").select("load_ts", F.coalesce("nrows", F.lit(0)).alias("nrows"))
-        audit = [
-            AU.audit_rows(left, "lz_aref_inbox", "overwrite"),
-            AU.audit_rows(AU.registry_sizes(added, runs, base), "idx_aid", "insert"),
-        ]
-        self.wh.write("triggered_tab_monitor", AU.union_all(audit), batch_id)
+        left = fresh.join(registry.select("aref"), "aref", "left_anti")
+        audit = AU.sizes_after_loads(
+            AU.registry_events(added, "idx_aid"), runs, {"idx_aid": "insert"}, {"idx_aid": base}
+        ).unionByName(AU.per_load_counts(left, runs, "lz_aref_inbox", "overwrite", load_col="ts_entry"))
+        self.wh.write("triggered_tab_monitor", audit, batch_id)
         for df in (registry, runs, journals):
             df.unpersist()
         return newest
@@ -219,18 +224,20 @@ class PaperPipeline(LoadPipeline):
                 df.unpersist()
             return None
         self.put_current("lz_pap_info", _newest(fresh, "load_ts").select(*PAPER_COLUMNS), batch_id, versions)
-        raw_sizes = fresh.groupBy("load_ts").agg(F.count("*").alias("nrows"))
-        audit = [AU.audit_rows(raw_sizes, "lz_pap_info", "overwrite")]
-
+        events, ops, bases = [], {}, {}
         core_current = self.wh.current("ct_pap_info_core", CORE_SCHEMA).drop("ts_arch")
         core = P.partial_core_versions(classified, current=core_current).persist()
-        audit += self.history_outputs("pap_info_core", core, CORE_SCHEMA, loads, batch_id, versions)
+        self.history_outputs("pap_info_core", core, CORE_SCHEMA, batch_id, versions, events, ops, bases)
+        members = []
         for kind, name in MEMBER_TABLES.items():
             col = P.MEMBER_LISTS[kind][1]
             cur = self.wh.current(f"ct_{name}", member_schema(col)).drop("ts_arch")
-            members = P.member_versions(fresh, registry, kind, current=cur).persist()
-            audit += self.history_outputs(name, members, member_schema(col), loads, batch_id, versions)
-            members.unpersist()
+            m = P.member_versions(fresh, registry, kind, current=cur).persist()
+            self.history_outputs(name, m, member_schema(col), batch_id, versions, events, ops, bases)
+            members.append(m)
+        audit = AU.sizes_after_loads(AU.union_all(events), loads, ops, bases).unionByName(
+            AU.per_load_counts(fresh, loads, "lz_pap_info", "overwrite")
+        )
 
         # Edge tables hold the links of the newest load only.
         at = F.col("load_ts") == F.lit(newest)
@@ -238,8 +245,8 @@ class PaperPipeline(LoadPipeline):
         cits = read_feed(self.spark, self.tables_dir, CITATION_EDGES).where(at)
         self.put_current("lz_references", refs.select("referrer", "referent"), batch_id, versions)
         self.put_current("lz_citations", cits.select("referent", "referrer"), batch_id, versions)
-        self.wh.write("triggered_tab_monitor", AU.union_all(audit), batch_id)
-        for df in (core, loads, registry, classified):
+        self.wh.write("triggered_tab_monitor", audit, batch_id)
+        for df in (core, loads, registry, classified, *members):
             df.unpersist()
         return newest
 
