@@ -49,7 +49,8 @@ def shared_group_pairs(
         often = m.groupBy("i").count().where(F.col("count") >= min_shared).select("i")
         m = m.join(often, "i", "left_semi")
     sizes = m.groupBy("g").agg(F.count("*").alias("_size")).where(F.col("_size") >= 2)
-    sized = m.join(sizes, "g")
+    # Persisted: the hot-group check below and the pair counts both read it.
+    sized = m.join(sizes, "g").persist()
     normal = sized.where(F.col("_size") <= hot_size).select("g", "i")
     hot = sized.where(F.col("_size") > hot_size).select("g", "i")
 
@@ -63,7 +64,7 @@ def shared_group_pairs(
     )
     # Whether any group is hot is one scalar; without hot groups the pairs
     # found through normal groups are the whole answer.
-    if sizes.where(F.col("_size") > hot_size).limit(1).count() == 0:
+    if sized.where(F.col("_size") > hot_size).limit(1).count() == 0:
         return normal_pairs.where(F.col("_n_normal") >= min_shared).select(
             "item_a", "item_b", F.col("_n_normal").cast("long").alias("n_shared")
         )
