@@ -8,8 +8,6 @@ measure, a count) reach the Spark driver.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,11 +73,6 @@ def pagerank(
     return ranks.select("node", F.col("rank").alias("score"))
 
 
-def iterations_for(tol: float, damping: float = 0.85) -> int:
-    """Rounds after which power iteration from the uniform vector is within ``tol`` (L1)."""
-    return max(1, math.ceil(math.log(tol / 2.0) / math.log(damping)))
-
-
 def _undirected(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     return both.where(F.col("u") != F.col("v")).distinct()
