@@ -227,3 +227,38 @@ FROM graph
 WHERE starts_with(referent, '/a/') AND referent NOT IN (SELECT aref FROM registry)
 GROUP BY referent
 """.format(graph=CITATION_GRAPH_SQL, registry=A.ARTICLE_REGISTRY_SQL)
+
+
+def article_year(path) -> F.Column:
+    """Publication year written in an article path ('v<volume>y<year>...'), NULL when absent."""
+    year = F.regexp_extract(F.substr(path, F.lit(15)), r"^v[0-9]+y([0-9]{4})", 1)
+    return F.when(is_article_path(path) & (year != ""), year.cast("int"))
+
+
+def journal_self_citation_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per citing journal: distinct article-to-article citations and the share staying in the journal."""
+    matrix = journal_citation_matrix(spark, tables_dir)
+    return matrix.groupBy("citing_journal").agg(
+        F.sum("n_pairs").cast("long").alias("n_pairs"),
+        F.sum(F.when(F.col("self"), F.col("n_pairs")).otherwise(0)).cast("long").alias("n_self"),
+    ).withColumn("share", F.col("n_self") / F.col("n_pairs"))
+
+
+def citation_half_life(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per cited journal: how old its articles are when cited.
+
+    Age is the citing article's year minus the cited article's year, both read
+    from the paths; pairs without both years are left out. The median age
+    (the citation half-life) comes from a mergeable quantile sketch, so a
+    journal cited by a third of all papers is still summarised in parallel.
+    """
+    g = graph(spark, tables_dir).where(is_article_path("referrer") & is_article_path("referent"))
+    aged = g.select(
+        path_journal("referent").alias("cited_journal"),
+        (article_year(F.col("referrer")) - article_year(F.col("referent"))).alias("age"),
+    ).where(F.col("age").isNotNull())
+    return aged.groupBy("cited_journal").agg(
+        F.count("*").alias("n_citations"),
+        F.percentile_approx("age", 0.5, accuracy).cast("double").alias("half_life"),
+        F.avg("age").alias("mean_age"),
+    )

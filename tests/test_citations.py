@@ -158,3 +158,32 @@ def test_distinct_estimates_within_five_percent(spark, sf01):
     got = {r.citing_journal: r.est_referents for r in C.approx_distinct_referents(spark, sf01).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[g] - len(s)) <= 0.05 * len(s) for g, s in exact.items())
+
+
+def test_self_citation_share_and_half_life(spark, sf01, edges):
+    import re
+    import statistics
+
+    def journal(p):
+        return f"{p[3:6]}/{p[7:13]}"
+
+    def year(p):
+        m = re.match(r"^v[0-9]+y([0-9]{4})", p[14:])
+        return int(m.group(1)) if p.startswith("/a/") and m else None
+
+    pairs = [(a, b) for a, b in edges if a.startswith("/a/") and b.startswith("/a/")]
+    share = defaultdict(lambda: [0, 0])
+    ages = defaultdict(list)
+    for a, b in pairs:
+        share[journal(a)][0] += 1
+        share[journal(a)][1] += journal(a) == journal(b)
+        if year(a) is not None and year(b) is not None:
+            ages[journal(b)].append(year(a) - year(b))
+    got = {r.citing_journal: (r.n_pairs, r.n_self) for r in C.journal_self_citation_share(spark, sf01).collect()}
+    assert got == {k: tuple(v) for k, v in share.items()}
+    for r in C.citation_half_life(spark, sf01).collect():
+        values = sorted(ages[r.cited_journal])
+        assert r.n_citations == len(values)
+        assert abs(r.mean_age - statistics.mean(values)) < 1e-9
+        below = sum(1 for v in values if v <= r.half_life)
+        assert below >= 0.5 * len(values) - 1
