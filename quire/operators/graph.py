@@ -8,7 +8,7 @@ measure, a count) reach the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quire.session import cut_lineage
@@ -61,11 +61,15 @@ def pagerank(
         )
         # Each round reads the previous ranks twice, so an uncut plan would
         # double per round: every round is written to the checkpoint folder.
-        new = cut_lineage(new)
-        stats = new.agg(
+        # The convergence measure and the dangling mass are observed while
+        # that write runs, so a round costs one job.
+        stats_of_round = Observation()
+        new = cut_lineage(new.observe(
+            stats_of_round,
             F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling"),
-        ).first()
+        ))
+        stats = stats_of_round.get
         ranks = new.drop("_prev")
         dangling_mass = stats["dangling"] or 0.0
         if stats["delta"] is None or stats["delta"] < tol:
