@@ -1,7 +1,7 @@
 """Scrape jobs: extract from stored pages and land the results as feed loads.
 
-Each job computes its rows once (persisted), writes them in the shape the
-loaders read (a journal feed load, a paper feed load with its two edge loads,
+Each job computes its rows once (persisted), writes them, once and into
+folders that must not exist yet, in the shape the loaders read (a journal feed load, a paper feed load with its two edge loads,
 an article inbox load) plus its rejects, and returns the extracted rows.
 """
 
@@ -24,8 +24,8 @@ def ranking_page_scrape(spark: SparkSession, tables_dir: str, root: str | None =
     root = _root(spark, root, "ranking_page_scrape")
     rows, rejected = G.extract_ranking(G.ranking_candidates(read_feed(spark, tables_dir, CRAWL_PAGES)))
     rows = rows.persist()
-    rejected.write.mode("overwrite").parquet(f"{root}/ranking_rejects")
-    G.as_journal_load(rows).write.mode("overwrite").parquet(f"{root}/journal_feed")
+    rejected.write.mode("errorifexists").parquet(f"{root}/ranking_rejects")
+    G.as_journal_load(rows).write.mode("errorifexists").parquet(f"{root}/journal_feed")
     return rows
 
 
@@ -33,9 +33,9 @@ def paper_page_scrape(spark: SparkSession, tables_dir: str, root: str | None = N
     """Scrape every stored paper page; land one paper feed load and its two edge loads."""
     root = _root(spark, root, "paper_page_scrape")
     papers, refs, cits = G.paper_page_loads(spark, tables_dir)
-    papers.write.mode("overwrite").parquet(f"{root}/paper_feed")
-    refs.write.mode("overwrite").parquet(f"{root}/reference_edges")
-    cits.write.mode("overwrite").parquet(f"{root}/citation_edges")
+    papers.write.mode("errorifexists").parquet(f"{root}/paper_feed")
+    refs.write.mode("errorifexists").parquet(f"{root}/reference_edges")
+    cits.write.mode("errorifexists").parquet(f"{root}/citation_edges")
     return G.paper_page_scrape(spark, tables_dir)
 
 
@@ -49,5 +49,5 @@ def listing_crawl(spark: SparkSession, tables_dir: str, root: str | None = None)
     links = links.persist()
     pages = read_feed(spark, tables_dir, CRAWL_PAGES).where(G.url_path().startswith("/s/"))
     crawl_ts = pages.agg(F.max("fetched_ts")).first()[0]
-    G.as_inbox_load(links, crawl_ts).write.mode("overwrite").parquet(f"{root}/article_inbox")
+    G.as_inbox_load(links, crawl_ts).write.mode("errorifexists").parquet(f"{root}/article_inbox")
     return links

@@ -67,18 +67,33 @@ def read_edge_feed(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def write_feed(df: DataFrame, path: str, sep: str) -> None:
-    """Delimited text without header, quoting as needed; values are not trimmed."""
+    """Delimited text without header, quoting as needed; values are not trimmed.
+
+    ``path`` must not exist yet: a feed file is written once, never replaced.
+    """
     (
-        df.write.mode("overwrite").option("sep", sep).option("header", "false").option("quote", '"')
+        df.write.mode("errorifexists").option("sep", sep).option("header", "false").option("quote", '"')
         .option("escape", '"').option("nullValue", NULL_TOKEN).option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
 
-def replace_landing(df: DataFrame, path: str) -> None:
-    """Replace a landing table with the new batch (the previous batch is gone)."""
-    df.write.mode("overwrite").parquet(path)
+def replace_landing(df: DataFrame, path: str, batch: str) -> None:
+    """Land a new batch; readers of the landing table see only the newest batch.
+
+    Batches are written side by side as ``<path>/batch=<label>`` (labels must
+    sort in load order, e.g. a zero-padded time) and never removed, so a
+    failed load leaves the previous batch readable.
+    """
+    df.write.mode("errorifexists").parquet(f"{path}/batch={batch}")
+
+
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
+    """The newest batch of a landing table."""
+    batches = spark.read.option("basePath", path).parquet(path)
+    newest = batches.agg(F.max("batch").alias("batch"))
+    return batches.join(F.broadcast(newest), "batch", "left_semi").drop("batch")
 
 
 def _typed(col: str, type_name: str) -> Column:

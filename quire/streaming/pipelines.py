@@ -76,6 +76,7 @@ class LoadPipeline:
         last = self.wh.last_commit()
         if last is not None and batch_id <= last["batch_id"]:
             return
+        self.wh.begin()
         batch = batch.persist()
         try:
             last_load = last["last_load"] if last else None
@@ -94,8 +95,7 @@ class LoadPipeline:
         raise NotImplementedError
 
     def put_current(self, table: str, df: DataFrame, batch_id: int, versions: dict) -> None:
-        self.wh.write(table, df, batch_id)
-        versions[table] = batch_id
+        versions[table] = self.wh.write(table, df, batch_id)
 
     def base_count(self, table: str, schema: str) -> int:
         """Rows of a table before this batch; no job when it was never written."""

@@ -1,28 +1,38 @@
-"""Batch-versioned table storage for the streaming load pipelines.
+"""Batch-versioned table storage for the load pipelines.
 
-Plain Parquet has no MERGE or DELETE, so every micro-batch of a pipeline
-writes its outputs to ``<table>/pipeline=<name>/batch_id=<id>`` and records a
-commit row last. Readers only see committed batches:
+Plain Parquet has no MERGE or DELETE, so every micro-batch attempt of a
+pipeline writes its outputs once, to
+``<table>/pipeline=<name>/batch_id=<id>/attempt=<token>``, and records a commit
+row last. Nothing is ever overwritten or deleted. Readers only see committed
+attempts:
 
   * current tables (``ct_*``, ``idx_*``, ``lz_*``) are rewritten whole by the
-    batch that changes them; the commit row records which batch holds the
-    current version of each;
-  * append tables (``arch_*``, rejects, the audit log) are the union of all
-    committed batches.
-
-A retried micro-batch reuses its ``batch_id`` and overwrites the same folders,
-so a replay after a failure or restart never duplicates rows. Each pipeline
-keeps its own commit log, so several pipelines can share one warehouse root.
+    batch that changes them; the commit row records which attempt folder holds
+    the current version of each;
+  * append tables (``arch_*``, rejects, the audit log) are the union of the
+    committed attempt of every committed batch.
+
+A micro-batch that fails before its commit and is retried writes a new
+attempt; the uncommitted one is never read. Each pipeline keeps its own
+commit log, so several pipelines can share one warehouse root.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 CURRENT_PREFIXES = ("ct_", "idx_", "lz_")
+COMMIT_SCHEMA = "batch_id long, attempt string, last_load timestamp_ntz, versions map<string,string>"
+
+
+def new_attempt() -> str:
+    """A fresh attempt token (lettered, so partition discovery keeps it a string)."""
+    return "a" + uuid.uuid4().hex
 
 
 class Warehouse:
@@ -30,6 +40,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.pipeline = pipeline
+        self.attempt = new_attempt()
         self._last: dict | None = None
         self._known = False
 
@@ -42,14 +53,21 @@ class Warehouse:
         except AnalysisException:
             return None
 
+    def begin(self) -> None:
+        """Start a new batch attempt: its writes go to folders no one has used."""
+        self.attempt = new_attempt()
+
+    def commits(self) -> DataFrame | None:
+        return self._read(self.folder(COMMITS))
+
     def last_commit(self) -> dict | None:
-        """The newest committed batch: batch_id, last applied load and table versions.
+        """The newest committed batch: batch_id, attempt, last applied load and table versions.
 
-        Read once per instance and then kept up to date by ``commit``; a
+        Read once per handle and then kept up to date by ``commit``; a
         pipeline owns its log, so no one else commits to it meanwhile.
         """
         if not self._known:
-            commits = self._read(self.folder(COMMITS))
+            commits = self.commits()
             row = commits.orderBy(F.desc("batch_id")).limit(1).collect() if commits is not None else []
             self._last = row[0].asDict(recursive=True) if row else None
             self._known = True
@@ -60,15 +78,23 @@ class Warehouse:
         last = self.last_commit()
         return 0 if last is None else last["batch_id"] + 1
 
-    def write(self, table: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.folder(table)}/batch_id={batch_id}")
-
-    def commit(self, batch_id: int, last_load, versions: dict[str, int]) -> None:
-        """Record the batch as applied; ``versions`` maps current tables to their batch."""
-        row = [(batch_id, last_load, versions)]
-        df = self.spark.createDataFrame(row, "batch_id long, last_load timestamp_ntz, versions map<string,bigint>")
-        df.write.mode("overwrite").parquet(f"{self.folder(COMMITS)}/batch={batch_id}")
-        self._last = {"batch_id": batch_id, "last_load": last_load, "versions": dict(versions)}
+    def version(self, batch_id: int) -> str:
+        """Folder suffix of this attempt's output for a batch."""
+        return f"batch_id={batch_id}/attempt={self.attempt}"
+
+    def write(self, table: str, df: DataFrame, batch_id: int) -> str:
+        """Write a table's output of this attempt once; returns its version suffix."""
+        version = self.version(batch_id)
+        df.write.mode("errorifexists").parquet(f"{self.folder(table)}/{version}")
+        return version
+
+    def commit(self, batch_id: int, last_load, versions: dict[str, str]) -> None:
+        """Record the attempt as the applied batch; ``versions`` maps current tables to their folders."""
+        row = [(batch_id, self.attempt, last_load, versions)]
+        df = self.spark.createDataFrame(row, COMMIT_SCHEMA)
+        df.write.mode("errorifexists").parquet(f"{self.folder(COMMITS)}/commit={batch_id}-{self.attempt}")
+        self._last = {"batch_id": batch_id, "attempt": self.attempt, "last_load": last_load,
+                      "versions": dict(versions)}
         self._known = True
 
     def current(self, table: str, schema: str) -> DataFrame:
@@ -77,15 +103,16 @@ class Warehouse:
         version = ((last or {}).get("versions") or {}).get(table)
         if version is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.folder(table)}/batch_id={version}")
+        return self.spark.read.parquet(f"{self.folder(table)}/{version}")
 
     def appended(self, table: str, schema: str) -> DataFrame:
-        """All committed batches of an append table."""
+        """All committed attempts of an append table."""
         last = self.last_commit()
         df = self._read(self.folder(table)) if last else None
         if df is None:
             return self.spark.createDataFrame([], schema)
-        return df.where(F.col("batch_id") <= last["batch_id"]).drop("batch_id")
+        committed = self.commits().where(F.col("batch_id") <= last["batch_id"]).select("batch_id", "attempt").distinct()
+        return df.join(committed, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
     def table(self, table: str, schema: str) -> DataFrame:
         """A table by its kind: current tables by version, the others appended."""
