@@ -92,3 +92,49 @@ def test_size_labels(spark):
     df = spark.createDataFrame([(10239,), (10240,), (10 * 1024 * 1024,), (5 * 1024**4,)], "n long")
     got = [r[0] for r in df.select(O.size_label(df.n)).collect()]
     assert got == ["10239 bytes", "10 kB", "10 MB", "5120 GB"]
+
+
+def test_journal_stream_over_two_micro_batches(spark, sf01, root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quire.sources.feeds import stream_feed
+    from quire.streaming import pipelines as PL
+
+    feed = spark.read.parquet(f"{sf01}/journal_feed.parquet")
+    loads = sorted(r.load_ts for r in feed.select("load_ts").distinct().collect())
+    middle = loads[len(loads) // 2]
+    tables = str(tmp_path)
+    target = f"{tables}/journal_feed.parquet"
+    feed.where(F.col("load_ts") < middle).coalesce(1).write.parquet(target)
+    feed.where(F.col("load_ts") >= middle).coalesce(1).write.mode("append").parquet(target)
+    source = stream_feed(spark, tables, "journal_feed", max_files=1)
+    S.run_to_completion(source, PL.JournalPipeline(spark, root), f"{root}/_checkpoints/journal")
+    wh = S.Warehouse(spark, root, PL.JournalPipeline.name)
+    assert wh.last_commit()["batch_id"] == 1
+    assert _rows(S.metric_versions_of(wh)) == _rows(J.journal_history_backfill(spark, sf01))
+
+
+def test_paper_stream_over_two_micro_batches(spark, sf01, root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quire.sources.feeds import stream_feed
+    from quire.streaming import pipelines as PL
+
+    feed = spark.read.parquet(f"{sf01}/paper_feed.parquet")
+    loads = sorted(r.load_ts for r in feed.select("load_ts").distinct().collect())
+    middle = loads[len(loads) // 2]
+    tables = str(tmp_path)
+    target = f"{tables}/paper_feed.parquet"
+    feed.where(F.col("load_ts") < middle).coalesce(1).write.parquet(target)
+    feed.where(F.col("load_ts") >= middle).coalesce(1).write.mode("append").parquet(target)
+    for name in ("reference_edges", "citation_edges"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    registry = A.article_registry(spark, sf01)
+    handler = PL.PaperPipeline(spark, root, tables, registry=registry)
+    S.run_to_completion(stream_feed(spark, tables, "paper_feed", max_files=1), handler, f"{root}/_checkpoints/paper")
+    wh = S.Warehouse(spark, root, PL.PaperPipeline.name)
+    assert wh.last_commit()["batch_id"] == 1
+    assert _rows(S.core_versions_of(wh)) == _rows(P.paper_core_history(spark, sf01))
+    schema = PL.member_schema("author")
+    authors = wh.current("ct_pap_info_authors", schema).unionByName(wh.appended("arch_pap_info_authors", schema))
+    assert _rows(authors) == _rows(P.paper_author_sync(spark, sf01))
