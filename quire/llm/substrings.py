@@ -115,16 +115,18 @@ def repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
         ),
         "anchors",
     )
-    met = anchors.groupBy("anchor").agg(
+    # Stored, like the other aggregates below, so that both sides of the join that
+    # looks them up are plain shuffles, whose hot keys Spark splits over tasks.
+    met = stored(anchors.groupBy("anchor").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
         F.min("region").alias("low"), F.max("region").alias("high"),
-    ).where("first_id < last_id").select("anchor", "first_id", (F.col("low") < F.col("high")).alias("mixed"))
+    ).where("first_id < last_id").select("anchor", "first_id", (F.col("low") < F.col("high")).alias("mixed")), "met")
     shared = stored(anchors.join(met, "anchor"), "shared-anchors")
     end = F.col("start") + F.col("windows") + F.lit(min_words - 1)
     alike = shared.where("not mixed and doc_id > first_id").select("doc_id", "start", end.alias("end"))
 
     mixed = shared.where("mixed").drop("first_id")
-    regions = mixed.groupBy("anchor", "region").agg(F.min("doc_id").alias("first_id"))
+    regions = stored(mixed.groupBy("anchor", "region").agg(F.min("doc_id").alias("first_id")), "regions")
     whole = mixed.join(regions, ["anchor", "region"]).where("doc_id > first_id").select(
         "doc_id", "start", end.alias("end")
     )
@@ -135,9 +137,9 @@ def repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
         ),
         "windows",
     )
-    first = windows.groupBy("anchor", "window").agg(
+    first = stored(windows.groupBy("anchor", "window").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
-    ).where("first_id < last_id").drop("last_id")
+    ).where("first_id < last_id").drop("last_id"), "first-windows")
     single = windows.join(first, ["anchor", "window"]).where("doc_id > first_id").select(
         "doc_id", "start", (F.col("start") + F.lit(min_words)).alias("end")
     )

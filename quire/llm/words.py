@@ -82,12 +82,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(buffers[2], dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of every text; ``lower`` maps A-Z to a-z first."""
-    data, offsets = text_bytes(texts)
-    if lower:
-        data = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
-    inside = (data != 32) & ((data < 9) | (data > 13))
+def ranges(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
+    """Maximal runs of bytes marked ``inside`` that stay within one text."""
     edges = offsets[:-1][np.diff(offsets) > 0]  # first byte of each non-empty text
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
@@ -96,3 +92,20 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     ends[edges[1:] - 1] = inside[edges[1:] - 1]
     start = np.flatnonzero(starts)
     return Words(data, start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets))
+
+
+def split_words(texts: pa.Array, lower: bool = False) -> Words:
+    """The words of every text; ``lower`` maps A-Z to a-z first."""
+    data, offsets = text_bytes(texts)
+    if lower:
+        data = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
+    return ranges(data, offsets, (data != 32) & ((data < 9) | (data > 13)))
+
+
+def summed(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of ``values[first[i]:first[i + 1]]`` in double precision."""
+    total = np.zeros(len(first) - 1)
+    filled = np.diff(first) > 0
+    if filled.any():
+        total[filled] = np.add.reduceat(values, first[:-1][filled], dtype=np.float64)
+    return total
