@@ -106,16 +106,22 @@ def train_toxicity_model(
     of_text = np.concatenate([[0], np.cumsum(pc.list_value_length(rows.column("sizes")).to_numpy())])
     sentence = np.repeat(np.arange(len(size)), size)
 
-    # A feature seen in one sampled text tells nothing about others.
-    text = np.repeat(np.arange(len(toxic)), np.diff(of_text))[sentence]
-    changes = np.unique(bucket.astype(np.int64) * len(toxic) + text) // len(toxic)
-    useful = np.bincount(changes, minlength=1 << BUCKET_BITS)[bucket] > 1
-    bucket, sentence = bucket[useful], sentence[useful]
+    # Start from features that occur in clearly more toxic than other texts; the
+    # rest stay at zero. Then descend the loss of the noisy-or, weighting each text
+    # by its class, with a penalty that sets needless weights to zero.
+    owner = np.repeat(np.arange(len(toxic)), np.diff(of_text))
+    pairs = np.unique(bucket.astype(np.int64) * len(toxic) + owner[sentence])
+    is_toxic, feature = toxic[pairs % len(toxic)] == 1, pairs // len(toxic)
+    seen_toxic = np.bincount(feature[is_toxic], minlength=1 << BUCKET_BITS)
+    seen_other = np.bincount(feature[~is_toxic], minlength=1 << BUCKET_BITS)
+    n_toxic = int((toxic == 1).sum())
+    lift = np.log((seen_toxic + 0.5) / (n_toxic + 1)) - np.log((seen_other + 0.5) / (len(toxic) - n_toxic + 1))
+    weights = np.maximum(0.0, lift - 3 / np.sqrt(np.maximum(seen_toxic, 0.5) + 0.25))
+    used = weights[bucket] > 0
+    bucket, sentence = bucket[used], sentence[used]
 
     balance = np.array([sizes[c] / max(1, (toxic == c).sum()) for c in (0, 1)])[toxic]
     balance /= balance.sum()
-    weights = np.zeros(1 << BUCKET_BITS)
-    owner = np.repeat(np.arange(len(toxic)), np.diff(of_text))
     bias = float(np.log(sizes[1] / (sizes[0] + sizes[1]) / max(1.0, len(size) / len(toxic))))
     squares, bias_squares = np.full(len(weights), 1e-12), 1e-12
     for _ in range(rounds):
@@ -123,9 +129,11 @@ def train_toxicity_model(
         total = summed(np.logaddexp(0, z), of_text)
         blame = np.where(toxic == 1, -1 / np.expm1(np.clip(total, 1e-6, 50)), 1.0) * balance
         slope = blame[owner] / (1 + np.exp(-np.clip(z, -50, 50)))
-        gradient = np.bincount(bucket, weights=slope[sentence], minlength=len(weights)) + 1e-6 * weights
+        gradient = np.bincount(bucket, weights=slope[sentence], minlength=len(weights))
         squares += gradient**2
-        weights -= 0.3 * gradient / np.sqrt(squares)
+        step = 0.3 / np.sqrt(squares)
+        weights -= step * gradient
+        weights = np.sign(weights) * np.maximum(0.0, np.abs(weights) - step * (0.3 / len(toxic)))
         bias_squares += slope.sum() ** 2
         bias -= 0.3 * slope.sum() / np.sqrt(bias_squares)
     return ToxicityModel(weights.astype(np.float32), bias)
