@@ -2,8 +2,8 @@
 
 One hash function orders all shingles; a document's sketch is its ``retained``
 smallest ones. Linked sets (Jaccard at or above the threshold) share at least
-``s`` retained values, where ``s`` is the binomial bound that fails once in a
-billion borderline pairs. That bound is used three times:
+``s`` retained values, where ``s`` is the binomial bound that fails once in ten
+million borderline pairs. That bound is used three times:
 
 * Inverted lists: a document is listed under its shared values from rare to
   common, leaving out the ``s - 1`` most common; linked sets still meet.
@@ -70,7 +70,7 @@ def _confirm(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int
             yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def shared_values_bound(retained: int, percent: int, risk: float = 1e-9) -> int:
+def shared_values_bound(retained: int, percent: int, risk: float = 1e-7) -> int:
     """Retained values that two sets at the threshold share, but for a chance of ``risk``."""
     p, total = percent / 100, 0.0
     for shared in range(retained + 1):
@@ -81,7 +81,7 @@ def shared_values_bound(retained: int, percent: int, risk: float = 1e-9) -> int:
 
 
 def near_duplicates(
-    docs: DataFrame, percent: int = 80, shingle_words: int = 5, retained: int = 32
+    docs: DataFrame, percent: int = 80, shingle_words: int = 5, retained: int = 64
 ) -> DataFrame:
     """Groups of documents linked by ``100 * intersection >= percent * union`` of their shingle sets.
 
