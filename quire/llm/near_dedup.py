@@ -12,9 +12,11 @@ million borderline pairs. That bound is used three times:
 * The rest is confirmed on the full shingle sets, so no reported link is a guess.
 
 Only the connected groups are asked for, so lists are never expanded into all
-pairs. Equal sets are merged first. Then every set is compared with one member of
-a few of its lists, which joins a family of near copies in linear work. Last,
-sets that still share a list but not a group are compared with each other.
+pairs. Equal sets are merged first. Then every set is compared with the most
+central member of a few of its lists, the one with the least shingles of its own;
+that joins a family of near copies in linear work. Last, sets that still share a
+list but not a group are compared with each other, unless their own shingles, which
+no intersection can hold, already rule the link out.
 """
 
 from __future__ import annotations
@@ -58,6 +60,14 @@ def _sketches(batches: Iterator[pa.RecordBatch], shingle_words: int, retained: i
         )
 
 
+def _shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "text"):
+        sets = list(_shingle_sets(batch.column("text"), shingle_words))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["set_id", "shingles"]
+        )
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 64):
@@ -119,6 +129,17 @@ def near_duplicates(
     )
     listed = lists.select(F.col("set_id").alias("doc_id")).distinct()
     candidates = stored(texts.join(listed, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
+    shingles = candidates.mapInArrow(
+        lambda batches: _shingles(batches, shingle_words), "set_id long, shingles array<long>"
+    ).select("set_id", F.explode("shingles").alias("shingle"))
+    # Shingles of a single set count once, and their only owner is the smallest one.
+    alone = shingles.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")).where("sets = 1")
+    shared = F.col("n") - F.coalesce("own", F.lit(0))
+    lists = stored(
+        lists.join(alone.groupBy("set_id").agg(F.count("*").alias("own")), "set_id", "left")
+        .where(shared * 100 >= F.col("n") * percent).select("set_id", "n", "value", shared.alias("shared")),
+        "central-lists",
+    )
     known = sketches.join(listed, "doc_id").select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"])
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
@@ -137,23 +158,24 @@ def near_duplicates(
     def ordered(a: str, b: str):
         return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
 
-    centres = lists.groupBy("value").agg(F.min_by("set_id", F.xxhash64("value", "set_id")).alias("centre"))
+    centres = lists.groupBy("value").agg(F.max_by("set_id", F.col("shared") / F.col("n") - F.col("set_id") * 1e-18).alias("centre"))
     few = lists.withColumn("place", F.row_number().over(own.orderBy("value"))).where("place <= 3")
     near = few.join(centres, "value").where("set_id <> centre").select(*ordered("set_id", "centre")).distinct()
     links = confirmed(near, "links")
     groups = stored(connected_components(links), "groups")
 
     grouped = lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "value", "set_id", "n", F.coalesce("component", "set_id").alias("component")
+        "value", "set_id", "n", "shared", F.coalesce("component", "set_id").alias("component")
     )
     apart = grouped.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high"
     ).select("value")
     rest = stored(grouped.join(apart, "value"), "rest")
-    other = rest.toDF("value", "other_id", "other_n", "other_component")
+    other = rest.toDF("value", "other_id", "other_n", "other_shared", "other_component")
     pairs = rest.join(other, "value").where(
         (F.col("component") < F.col("other_component"))
         & (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent)
+        & (F.least("shared", "other_shared") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent)
     ).select(*ordered("set_id", "other_id")).distinct()
     more = confirmed(pairs, "more-links")
     ends = stored(connected_components(links.unionByName(more)), "final-groups")
