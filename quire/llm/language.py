@@ -47,7 +47,7 @@ def codewords(languages: int) -> np.ndarray:
             split = [1 if i % 2 else -1 for i in range(languages)]
             rng.shuffle(split)
             splits.append(tuple(split))
-    return np.array(splits, dtype=np.int8).reshape(-1, languages).T
+    return np.array(splits, dtype=np.int8).reshape(len(splits), languages).T
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,7 +107,7 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 2000) ->
     return LanguageModel(languages, codes, np.array(weights, dtype=np.float32))
 
 
-def _decode(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch], model: LanguageModel, keep_text: bool) -> Iterator[pa.RecordBatch]:
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
     for batch in small_batches(batches, "text"):
         bucket, inside, offsets = _trigrams(batch.column("text"))
@@ -127,25 +127,27 @@ def _decode(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator
             weight = np.exp(-4 * (loss - loss.min(axis=1, keepdims=True)))
             best = np.where(known, loss.argmin(axis=1), best)
             score = np.where(known, 1 / weight.sum(axis=1), 0.0)
-        columns = [c for name, c in zip(batch.schema.names, batch.columns, strict=True) if name != "text"]
-        names_kept = [name for name in batch.schema.names if name != "text"]
+        returned = [name for name in batch.schema.names if keep_text or name != "text"]
         yield pa.RecordBatch.from_arrays(
-            [*columns, names.take(pa.array(best)), pa.array(score), pa.array(known & (score < 0.6))],
-            names=[*names_kept, "lang_pred", "score", "ambiguous"],
+            [
+                *(batch.column(name) for name in returned), names.take(pa.array(best)), pa.array(score),
+                pa.array(known & (score < 0.6)),
+            ],
+            names=[*returned, "lang_pred", "score", "ambiguous"],
         )
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, keep_text: bool = False) -> DataFrame:
     """Predict the language of every whole ``text`` of ``docs`` from the text alone.
 
-    Returns the other columns of ``docs`` (which must not be named like the new
-    ones) with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` (two codewords
+    Returns the other columns of ``docs``, and the text too if ``keep_text`` (none may
+    be named like the new ones), with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` (two codewords
     are nearly as close). A null text, or one without a letter, is ``und`` with
     score 0, as is everything if nothing was learned.
     """
-    others = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
+    others = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if keep_text or f.name != "text"]
     schema = ", ".join([*others, "lang_pred string", "score double", "ambiguous boolean"])
-    return docs.mapInArrow(lambda batches: _decode(batches, model), schema)
+    return docs.mapInArrow(lambda batches: _decode(batches, model, keep_text), schema)
 
 
 def is_held_out(doc_id: str, parts: int, part: int) -> Column:
