@@ -80,9 +80,11 @@ def find_leaks(
     found = [_leaks_of_block(pieces, items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == b)) for b in range(blocks)]
     return (
         reduce(DataFrame.unionByName, found)
-        .where(F.col("overlap") >= least_overlap)
         .groupBy("doc_id", "item_id")
         .agg(F.max_by("start", F.struct("overlap", -F.col("start"))).alias("start"), F.max("overlap").alias("overlap"))
+        # Asked of single hits, this would become a condition of the join, and every
+        # seed would be handed over with all words of its piece.
+        .where(F.col("overlap") >= least_overlap)
     )
 
 
