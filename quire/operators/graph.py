@@ -20,7 +20,6 @@ def pagerank(
     dst: str = "dst",
     damping: float = 0.85,
     tol: float = 1e-9,
-    max_iter: int = 300,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly.
 
@@ -47,7 +46,7 @@ def pagerank(
         return state.select("node", F.lit(0.0).alias("score"))
     ranks = cut_lineage(state.select("node", "dangling", F.lit(1.0 / n).alias("rank")))
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    while True:
         contrib = (
             weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -99,7 +98,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.union(selves).where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Weakly connected components by alternating large-star and small-star rounds.
 
     The method of Kiveris et al. (2014) needs O(log^2 n) rounds whatever the
@@ -118,7 +117,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
     nodes = edges.select(F.col("u").alias("node")).union(edges.select(F.col("v").alias("node"))).distinct()
     fingerprint = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("x")]
     before = edges.agg(*fingerprint).first()
-    for _ in range(max_rounds):
+    while True:
         small = cut_lineage(_small_star(_large_star(edges)))
         after = small.agg(*fingerprint).first()
         # A different size or hash fingerprint proves a change; equal ones are
@@ -138,7 +137,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
     )
 
 
-def distances_to(edges: DataFrame, source, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
+def distances_to(edges: DataFrame, source, src: str = "src", dst: str = "dst") -> DataFrame:
     """Least number of edges on a directed path from each node to ``source``.
 
     Breadth-first search backwards from ``source`` along ``src -> dst`` edges,
@@ -149,7 +148,7 @@ def distances_to(edges: DataFrame, source, src: str = "src", dst: str = "dst", m
     visited = cut_lineage(source.select("node", F.lit(0).alias("hops")))
     frontier = visited
     hops = 0
-    for _ in range(max_rounds):
+    while True:
         hops += 1
         reached = (
             e.join(frontier.select(F.col("node").alias("dst")), "dst")
@@ -160,5 +159,6 @@ def distances_to(edges: DataFrame, source, src: str = "src", dst: str = "dst", m
         frontier = cut_lineage(reached.select("node", F.lit(hops).alias("hops")))
         if frontier.limit(1).count() == 0:
             break
-        visited = cut_lineage(visited.unionByName(frontier))
+        # Each level is written once; what is visited is the union of the written levels.
+        visited = visited.unionByName(frontier)
     return visited

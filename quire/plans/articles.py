@@ -54,8 +54,9 @@ def register_articles(
     new = known.select(article_id("pub", "jour", "art").alias("aid"), "aref", "pub", "jour", "art", "ts_entry")
     if current is None:
         return new, rejected
-    added = new.join(current.select("aref"), "aref", "left_anti")
-    return current.select(*REGISTRY_COLUMNS).unionByName(added.select(*REGISTRY_COLUMNS)), rejected
+    # A run that arrives late may have found a registered path earlier.
+    both = current.select(*REGISTRY_COLUMNS).unionByName(new)
+    return both.groupBy(*REGISTRY_COLUMNS[:-1]).agg(F.min("ts_entry").alias("ts_entry")), rejected
 
 
 def drain_inbox(inbox: DataFrame, registry: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quire.functions.times import ntz
 from quire.operators.history import current_rows, number_loads, snapshot_history, valid_at
 from quire.operators.journal_rows import METRICS, journal_registry, validate_journal_feed
 from quire.sources.feeds import JOURNAL_FEED, read_feed
@@ -110,7 +111,7 @@ def _report(registry: DataFrame, metrics: DataFrame) -> DataFrame:
 def ranking_report_as_of(spark: SparkSession, tables_dir: str, t: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The ranking as it stood at time ``t``, from the three histories."""
     valid = valid_journal_rows(spark, tables_dir)
-    ts = F.lit(t).cast("timestamp_ntz")
+    ts = ntz(t)
     registry = journal_registry(valid).where(F.col("ts_entry") <= ts)
     metrics = _wide(valid_at(metric_versions(valid), ts))
     return _report(registry, metrics)
@@ -163,18 +164,13 @@ def journal_snapshot_diff(
 ) -> DataFrame:
     """Compare two loads journal by journal (default: the two latest loads)."""
     valid = valid_journal_rows(spark, tables_dir)
-    if a is None or b is None:
-        loads = valid.select("load_ts").distinct().withColumn(
-            "_rd", F.row_number().over(Window.orderBy(F.desc("load_ts")))
-        )
-        pick = loads.where(F.col("_rd") <= 2).select(
-            "load_ts", F.when(F.col("_rd") == 1, "b").otherwise("a").alias("_side")
-        )
-        rows = valid.join(F.broadcast(pick), "load_ts")
-    else:
-        rows = valid.where(F.col("load_ts").isin(a, b)).withColumn(
-            "_side", F.when(F.col("load_ts") == F.lit(b), "b").otherwise("a")
-        )
+    # One row per load; what is not given is the latest load for b and the one before for a.
+    loads = valid.select("load_ts").distinct().withColumn("_rd", F.row_number().over(Window.orderBy(F.desc("load_ts"))))
+    is_a = F.col("_rd") == 2 if a is None else F.col("load_ts") == ntz(a)
+    is_b = F.col("_rd") == 1 if b is None else F.col("load_ts") == ntz(b)
+    pick = loads.where(is_a | is_b).select("load_ts", F.when(is_b, "b").otherwise("a").alias("_side"))
+    rows = valid.join(F.broadcast(pick), "load_ts")
+
     def side(s: str, c: str):
         return F.max(F.when(F.col("_side") == s, F.col(c)))
 

@@ -21,9 +21,11 @@ from quire.streaming import pipelines as PL
 from quire.streaming.warehouse import Warehouse
 
 
-def load_journals(spark: SparkSession, tables_dir: str, root: str) -> Warehouse:
-    """Apply every ranking load: registry, three metric histories, rejects, audit."""
-    handler = PL.JournalPipeline(spark, root)
+def load_journals(
+    spark: SparkSession, tables_dir: str, root: str, metrics: tuple[str, ...] = tuple(PL.METRIC_TABLES)
+) -> Warehouse:
+    """Apply every ranking load: registry, the histories of ``metrics``, rejects, audit."""
+    handler = PL.JournalPipeline(spark, root, metrics)
     handler(read_feed(spark, tables_dir, JOURNAL_FEED), handler.wh.next_batch_id())
     return handler.wh
 
@@ -37,11 +39,14 @@ def load_articles(spark: SparkSession, tables_dir: str, root: str, journals: Dat
     return handler.wh
 
 
-def load_papers(spark: SparkSession, tables_dir: str, root: str, registry: DataFrame | None = None) -> Warehouse:
-    """Apply every paper load: core history, member sets, edge tables, rejects, audit."""
+def load_papers(
+    spark: SparkSession, tables_dir: str, root: str, registry: DataFrame | None = None,
+    parts: tuple[str, ...] = PL.PAPER_PARTS,
+) -> Warehouse:
+    """Apply every paper load: ``parts`` of core history, member sets and edge tables; rejects, audit."""
     if registry is None:
         registry = A.article_registry(spark, tables_dir)
-    handler = PL.PaperPipeline(spark, root, tables_dir, registry=registry)
+    handler = PL.PaperPipeline(spark, root, tables_dir, registry=registry, parts=parts)
     handler(read_feed(spark, tables_dir, PAPER_FEED), handler.wh.next_batch_id())
     return handler.wh
 
@@ -63,23 +68,24 @@ def _metric(wh: Warehouse, metric: str) -> DataFrame:
 
 def journal_registry_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Register journals from all ranking loads; the registry as written."""
-    wh = load_journals(spark, tables_dir, _root(spark, root, "journal_registry_load"))
+    wh = load_journals(spark, tables_dir, _root(spark, root, "journal_registry_load"), ())
     return wh.current("idx_jid", PL.REGISTRY_SCHEMA)
 
 
 def journal_rank_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Apply all ranking loads; current and archived rank versions as written."""
-    return _metric(load_journals(spark, tables_dir, _root(spark, root, "journal_rank_history")), "rank")
+    return _metric(load_journals(spark, tables_dir, _root(spark, root, "journal_rank_history"), ("rank",)), "rank")
 
 
 def journal_factor_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Apply all ranking loads; current and archived impact-factor versions as written."""
-    return _metric(load_journals(spark, tables_dir, _root(spark, root, "journal_factor_history")), "factor")
+    return _metric(load_journals(spark, tables_dir, _root(spark, root, "journal_factor_history"), ("factor",)), "factor")
 
 
 def journal_article_count_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Apply all ranking loads; current and archived article-count versions as written."""
-    return _metric(load_journals(spark, tables_dir, _root(spark, root, "journal_article_count_history")), "n_articles")
+    root = _root(spark, root, "journal_article_count_history")
+    return _metric(load_journals(spark, tables_dir, root, ("n_articles",)), "n_articles")
 
 
 def article_registry_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -90,11 +96,11 @@ def article_registry_load(spark: SparkSession, tables_dir: str, root: str | None
 
 def paper_core_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Apply all paper loads; current and archived core versions as written."""
-    return S.core_versions_of(load_papers(spark, tables_dir, _root(spark, root, "paper_core_history")))
+    return S.core_versions_of(load_papers(spark, tables_dir, _root(spark, root, "paper_core_history"), parts=("core",)))
 
 
 def _members(spark: SparkSession, tables_dir: str, kind: str, root: str | None) -> DataFrame:
-    wh = load_papers(spark, tables_dir, _root(spark, root, f"paper_{kind}_sync"))
+    wh = load_papers(spark, tables_dir, _root(spark, root, f"paper_{kind}_sync"), parts=(kind,))
     name = PL.MEMBER_TABLES[kind]
     col = {"authors": "author", "author_ids": "aut_sid", "subject_codes": "jel_code"}[kind]
     schema = PL.member_schema(col)
@@ -121,6 +127,6 @@ def row_count_audit(spark: SparkSession, tables_dir: str, root: str | None = Non
     root = _root(spark, root, "row_count_audit")
     journals = load_journals(spark, tables_dir, root).current("idx_jid", PL.REGISTRY_SCHEMA)
     registry = load_articles(spark, tables_dir, root, journals).current("idx_aid", PL.ARTICLE_SCHEMA)
-    load_papers(spark, tables_dir, root, registry)
+    load_papers(spark, tables_dir, root, registry, parts=tuple(p for p in PL.PAPER_PARTS if p != "edges"))
     return S.audit_log(spark, root)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import normalize_title, word_tokens
+from quire.functions.times import ntz
 from quire.operators.history import current_rows, member_history, partial_history, valid_at
 from quire.operators.pairs import shared_group_pairs
 from quire.operators.paper_rows import (
@@ -118,7 +119,7 @@ def paper_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def paper_as_of(spark: SparkSession, tables_dir: str, t: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each paper's core fields and member lists as they stood at ``t``."""
     feed, registry = _inputs(spark, tables_dir)
-    ts = F.lit(t).cast("timestamp_ntz")
+    ts = ntz(t)
     core = valid_at(core_versions(feed, registry), ts).select("aid", "title", "year", "abstract")
 
     def members_at(kind: str, name: str) -> DataFrame:

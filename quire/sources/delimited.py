@@ -18,6 +18,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.times import ntz
+
 JOURNAL_COLUMNS = ["kuerzel", "rank", "journal", "publisher", "factor", "adj_citations", "n_articles", "n_citations"]
 JOURNAL_TYPES = {"rank": "int", "factor": "double", "adj_citations": "int", "n_articles": "int", "n_citations": "int"}
 PAPER_COLUMNS = [
@@ -49,7 +51,7 @@ def read_journal_feed(spark: SparkSession, path: str) -> DataFrame:
 def read_article_feed(spark: SparkSession, path: str, ts: dt.datetime) -> DataFrame:
     """One path per line; every row gets the same discovery time."""
     lines = spark.read.text(path).select(F.col("value").alias("aref"))
-    return lines.select(F.nullif("aref", F.lit("")).alias("aref"), F.lit(ts).cast("timestamp_ntz").alias("ts_entry"))
+    return lines.select(F.nullif("aref", F.lit("")).alias("aref"), ntz(ts).alias("ts_entry"))
 
 
 def read_paper_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -6,8 +6,11 @@ tables (the same one-pass folds as the batch jobs, seeded with the stored
 current rows), writes the outputs under the batch's id and commits last.
 
 Rules shared by all pipelines:
-  * a micro-batch already committed (a replay) changes nothing;
-  * a load not later than the last applied one is refused ('stale_load');
+  * a micro-batch that its stream already committed (a replay) changes nothing;
+    batches of other streams, of a stream with a new checkpoint and of batch
+    jobs on the same warehouse are batches of their own;
+  * a load not later than the last applied one is refused ('stale_load'), but
+    late discovery runs count, as registration does not depend on their order;
   * a journal load with no valid row is refused, so an empty ranking cannot
     delist every journal;
   * one audit row per written table and load, with the table's size after it.
@@ -21,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quire.functions.times import ntz
 from quire.operators import audit as AU
 from quire.operators.history import number_loads
 from quire.operators.journal_rows import FEED_COLUMNS as JOURNAL_COLUMNS
@@ -40,6 +44,8 @@ MEMBER_TABLES = {
     "subject_codes": "pap_info_jel_codes",
 }
 
+PAPER_PARTS = ("core", *MEMBER_TABLES, "edges")
+
 REGISTRY_SCHEMA = "pub string, jour string, journal string, publisher string, jid string, ts_entry timestamp_ntz"
 ARTICLE_SCHEMA = "aid string, aref string, pub string, jour string, art string, ts_entry timestamp_ntz"
 INBOX_SCHEMA = "aref string, ts_entry timestamp_ntz"
@@ -66,6 +72,9 @@ class LoadPipeline:
 
     load_col = "load_ts"
 
+    #: Whether loads must arrive in order; those that do not are refused.
+    in_order = True
+
     name = "load"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -73,21 +82,24 @@ class LoadPipeline:
         self.wh = Warehouse(spark, root, self.name)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.wh.last_commit()
-        if last is not None and batch_id <= last["batch_id"]:
+        # Spark sets the id of the stream, kept in its checkpoint, while it hands over a batch.
+        source = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+        if self.wh.is_applied(source, batch_id):
             return
+        last, source_batch, batch_id = self.wh.last_commit(), batch_id, self.wh.next_batch_id()
         self.wh.begin()
         batch = batch.persist()
         try:
             last_load = last["last_load"] if last else None
-            if last_load is None:
+            if last_load is None or not self.in_order:
                 fresh, stale = batch, batch.limit(0)
             else:
-                fresh = batch.where(F.col(self.load_col) > F.lit(last_load))
-                stale = batch.where(F.col(self.load_col) <= F.lit(last_load))
+                fresh = batch.where(F.col(self.load_col) > ntz(last_load))
+                stale = batch.where(F.col(self.load_col) <= ntz(last_load))
             versions = dict((last or {}).get("versions") or {})
             newest = self.apply(fresh, stale, batch_id, versions)
-            self.wh.commit(batch_id, newest if newest is not None else last_load, versions)
+            applied = max((t for t in (newest, last_load) if t is not None), default=None)
+            self.wh.commit(batch_id, applied, versions, source, source_batch)
         finally:
             batch.unpersist()
 
@@ -124,6 +136,11 @@ class JournalPipeline(LoadPipeline):
 
     name = "journal"
 
+    def __init__(self, spark: SparkSession, root: str, metrics: tuple[str, ...] = tuple(METRIC_TABLES)) -> None:
+        """``metrics`` names the histories to merge; the registry is always kept."""
+        super().__init__(spark, root)
+        self.metrics = metrics
+
     def apply(self, fresh, stale, batch_id, versions):
         valid, rejected = validate_journal_feed(fresh)
         valid = valid.persist()
@@ -147,8 +164,9 @@ class JournalPipeline(LoadPipeline):
         for metric, name in METRIC_TABLES.items():
             part = self.wh.current(f"ct_{name}", METRIC_SCHEMA).select("pub", "jour", "metric", "value", "ts_entry")
             stacked = part if stacked is None else stacked.unionByName(part)
-        merged = J.metric_versions(valid, current=stacked).persist()
-        for metric, name in METRIC_TABLES.items():
+        merged = J.metric_versions(valid, current=stacked).where(F.col("metric").isin(*self.metrics)).persist()
+        for metric in self.metrics:
+            name = METRIC_TABLES[metric]
             part = merged.where(F.col("metric") == metric)
             self.history_outputs(name, part, METRIC_SCHEMA, batch_id, versions, events, ops, bases)
         audit = AU.sizes_after_loads(AU.union_all(events), loads, ops, bases).unionByName(
@@ -164,6 +182,7 @@ class ArticlePipeline(LoadPipeline):
     """Discovery runs: register new article paths, drain the inbox."""
 
     load_col = "ts_entry"
+    in_order = False
     name = "article"
 
     def __init__(self, spark: SparkSession, root: str, journals: DataFrame | None = None) -> None:
@@ -185,7 +204,9 @@ class ArticlePipeline(LoadPipeline):
         self.wh.write("aref_rejects", rejected.unionByName(
             stale.select("aref", "ts_entry", F.lit("stale_load").alias("reason"))), batch_id)
         self.put_current("idx_aid", registry, batch_id, versions)
-        self.put_current("lz_aref_inbox", A.drain_inbox(fresh, registry), batch_id, versions)
+        # The rest of the latest run so far, which may have come with an earlier batch.
+        waiting = self.wh.current("lz_aref_inbox", INBOX_SCHEMA).unionByName(fresh.select("aref", "ts_entry"))
+        self.put_current("lz_aref_inbox", A.drain_inbox(waiting, registry), batch_id, versions)
         added = registry.join(old.select("aref"), "aref", "left_anti")
         # Rows left in the inbox after each run: its rows whose path is not registered.
         left = fresh.join(registry.select("aref"), "aref", "left_anti")
@@ -203,8 +224,13 @@ class PaperPipeline(LoadPipeline):
 
     name = "paper"
 
-    def __init__(self, spark: SparkSession, root: str, tables_dir: str, registry: DataFrame | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, tables_dir: str, registry: DataFrame | None = None,
+        parts: tuple[str, ...] = PAPER_PARTS,
+    ) -> None:
+        """``parts`` names what to merge; only with ``edges`` are the link feeds read."""
         super().__init__(spark, root)
+        self.parts = parts
         self.tables_dir = tables_dir
         self.registry = registry
 
@@ -225,28 +251,33 @@ class PaperPipeline(LoadPipeline):
             return None
         self.put_current("lz_pap_info", _newest(fresh, "load_ts").select(*PAPER_COLUMNS), batch_id, versions)
         events, ops, bases = [], {}, {}
-        core_current = self.wh.current("ct_pap_info_core", CORE_SCHEMA).drop("ts_arch")
-        core = P.partial_core_versions(classified, current=core_current).persist()
-        self.history_outputs("pap_info_core", core, CORE_SCHEMA, batch_id, versions, events, ops, bases)
-        members = []
+        merged = []
+        if "core" in self.parts:
+            core_current = self.wh.current("ct_pap_info_core", CORE_SCHEMA).drop("ts_arch")
+            core = P.partial_core_versions(classified, current=core_current).persist()
+            self.history_outputs("pap_info_core", core, CORE_SCHEMA, batch_id, versions, events, ops, bases)
+            merged.append(core)
         for kind, name in MEMBER_TABLES.items():
+            if kind not in self.parts:
+                continue
             col = P.MEMBER_LISTS[kind][1]
             cur = self.wh.current(f"ct_{name}", member_schema(col)).drop("ts_arch")
             m = P.member_versions(fresh, registry, kind, current=cur).persist()
             self.history_outputs(name, m, member_schema(col), batch_id, versions, events, ops, bases)
-            members.append(m)
+            merged.append(m)
         audit = AU.sizes_after_loads(AU.union_all(events), loads, ops, bases).unionByName(
             AU.per_load_counts(fresh, loads, "lz_pap_info", "overwrite")
         )
 
-        # Edge tables hold the links of the newest load only.
-        at = F.col("load_ts") == F.lit(newest)
-        refs = read_feed(self.spark, self.tables_dir, REFERENCE_EDGES).where(at)
-        cits = read_feed(self.spark, self.tables_dir, CITATION_EDGES).where(at)
-        self.put_current("lz_references", refs.select("referrer", "referent"), batch_id, versions)
-        self.put_current("lz_citations", cits.select("referent", "referrer"), batch_id, versions)
+        if "edges" in self.parts:
+            # Edge tables hold the links of the newest load only.
+            at = F.col("load_ts") == ntz(newest)
+            refs = read_feed(self.spark, self.tables_dir, REFERENCE_EDGES).where(at)
+            cits = read_feed(self.spark, self.tables_dir, CITATION_EDGES).where(at)
+            self.put_current("lz_references", refs.select("referrer", "referent"), batch_id, versions)
+            self.put_current("lz_citations", cits.select("referent", "referrer"), batch_id, versions)
         self.wh.write("triggered_tab_monitor", audit, batch_id)
-        for df in (core, loads, registry, classified, *members):
+        for df in (loads, registry, classified, *merged):
             df.unpersist()
         return newest
 
@@ -268,6 +299,7 @@ class RankAlertPipeline(LoadPipeline):
     def apply(self, fresh, stale, batch_id, versions):
         valid, _ = validate_journal_feed(fresh)
         ranks = valid.select("pub", "jour", "rank", "load_ts").persist()
+        self.wh.write("rank_alert_rejects", stale.select(*JOURNAL_COLUMNS, F.lit("stale_load").alias("reason")), batch_id)
         newest = ranks.agg(F.max("load_ts")).first()[0]
         if newest is None:
             ranks.unpersist()

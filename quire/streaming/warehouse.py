@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 CURRENT_PREFIXES = ("ct_", "idx_", "lz_")
-COMMIT_SCHEMA = "batch_id long, attempt string, last_load timestamp_ntz, versions map<string,string>"
+COMMIT_SCHEMA = (
+    "batch_id long, attempt string, last_load timestamp_ntz, versions map<string,string>, source string, source_batch long"
+)
 
 
 def new_attempt() -> str:
@@ -50,8 +52,12 @@ class Warehouse:
     def _read(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as exc:
+            # No folder yet, or none with a finished write. Anything else is a fault
+            # that must not pass for an empty table.
+            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     def begin(self) -> None:
         """Start a new batch attempt: its writes go to folders no one has used."""
@@ -73,8 +79,15 @@ class Warehouse:
             self._known = True
         return self._last
 
+    def is_applied(self, source: str, source_batch: int) -> bool:
+        """Whether ``source`` (one stream, from one checkpoint) already committed this batch of its own."""
+        commits = self.commits() if self.last_commit() else None
+        if commits is None:
+            return False
+        return bool(commits.where((F.col("source") == source) & (F.col("source_batch") >= source_batch)).head(1))
+
     def next_batch_id(self) -> int:
-        """The id a batch applied outside a stream should use: after the last commit."""
+        """The id of the next batch, whatever source it comes from."""
         last = self.last_commit()
         return 0 if last is None else last["batch_id"] + 1
 
@@ -88,9 +101,11 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(f"{self.folder(table)}/{version}")
         return version
 
-    def commit(self, batch_id: int, last_load, versions: dict[str, str]) -> None:
+    def commit(
+        self, batch_id: int, last_load, versions: dict[str, str], source: str | None = None, source_batch: int | None = None
+    ) -> None:
         """Record the attempt as the applied batch; ``versions`` maps current tables to their folders."""
-        row = [(batch_id, self.attempt, last_load, versions)]
+        row = [(batch_id, self.attempt, last_load, versions, source, source_batch)]
         df = self.spark.createDataFrame(row, COMMIT_SCHEMA)
         df.write.mode("errorifexists").parquet(f"{self.folder(COMMITS)}/commit={batch_id}-{self.attempt}")
         self._last = {"batch_id": batch_id, "attempt": self.attempt, "last_load": last_load,

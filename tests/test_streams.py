@@ -3,6 +3,8 @@ from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from quire.operators.journal_rows import validate_journal_feed
 from quire.plans import articles as A
 from quire.plans import journals as J
@@ -138,3 +140,55 @@ def test_paper_stream_over_two_micro_batches(spark, sf01, root, tmp_path):
     schema = PL.member_schema("author")
     authors = wh.current("ct_pap_info_authors", schema).unionByName(wh.appended("arch_pap_info_authors", schema))
     assert _rows(authors) == _rows(P.paper_author_sync(spark, sf01))
+
+
+def test_discovery_stream_keeps_late_runs(spark, sf01, root, tmp_path):
+    from quire.sources.feeds import stream_feed
+    from quire.streaming import pipelines as PL
+
+    inbox = spark.read.parquet(f"{sf01}/article_inbox.parquet")
+    runs = sorted(r.ts_entry for r in inbox.select("ts_entry").distinct().collect())
+    middle = runs[len(runs) // 2]
+    target = f"{tmp_path}/article_inbox.parquet"
+    inbox.where(inbox.ts_entry >= F.lit(str(middle)).cast("timestamp_ntz")).coalesce(1).write.parquet(target)
+    inbox.where(inbox.ts_entry < F.lit(str(middle)).cast("timestamp_ntz")).coalesce(1).write.mode("append").parquet(target)
+    journals = J.journal_registry_load(spark, sf01)
+    handler = PL.ArticlePipeline(spark, root, journals=journals)
+    S.run_to_completion(stream_feed(spark, str(tmp_path), "article_inbox", max_files=1), handler, f"{root}/_checkpoints/a")
+    wh = S.Warehouse(spark, root, PL.ArticlePipeline.name)
+    assert wh.last_commit()["batch_id"] == 1
+    columns = A.REGISTRY_COLUMNS
+    assert _rows(wh.current("idx_aid", PL.ARTICLE_SCHEMA).select(columns)) == _rows(A.article_registry(spark, sf01).select(columns))
+    left = wh.current("lz_aref_inbox", PL.INBOX_SCHEMA).select("aref", "ts_entry")
+    assert _rows(left) == _rows(A.leftover_inbox(spark, sf01).select("aref", "ts_entry"))
+
+
+def test_stream_after_a_batch_load_and_after_a_lost_checkpoint(spark, sf01, root, tmp_path):
+    from quire.sources.feeds import stream_feed
+    from quire.streaming import pipelines as PL
+
+    feed = spark.read.parquet(f"{sf01}/journal_feed.parquet")
+    loads = sorted(r.load_ts for r in feed.select("load_ts").distinct().collect())
+    first, second = (F.lit(str(loads[len(loads) * i // 3])).cast("timestamp_ntz") for i in (1, 2))
+    handler = PL.JournalPipeline(spark, root)
+    handler(feed.where(feed.load_ts < first), handler.wh.next_batch_id())
+    for i, part in enumerate((feed.where((feed.load_ts >= first) & (feed.load_ts < second)), feed.where(feed.load_ts >= second))):
+        part.coalesce(1).write.parquet(f"{tmp_path}/{i}/journal_feed.parquet")
+        # A checkpoint of its own for each part: the second stream knows nothing of the first.
+        for _ in range(2):
+            source = stream_feed(spark, f"{tmp_path}/{i}", "journal_feed")
+            S.run_to_completion(source, PL.JournalPipeline(spark, root), f"{root}/_checkpoints/{i}")
+    wh = S.Warehouse(spark, root, PL.JournalPipeline.name)
+    assert wh.last_commit()["batch_id"] == 2
+    assert _rows(S.metric_versions_of(wh)) == _rows(J.journal_history_backfill(spark, sf01))
+
+
+def test_a_replayed_micro_batch_changes_nothing(spark, sf01, root):
+    from quire.streaming import pipelines as PL
+
+    feed = spark.read.parquet(f"{sf01}/journal_feed.parquet")
+    handler = PL.JournalPipeline(spark, root)
+    handler(feed, 0)
+    before = handler.wh.last_commit()
+    PL.JournalPipeline(spark, root)(feed, 0)
+    assert S.Warehouse(spark, root, "journal").last_commit()["attempt"] == before["attempt"]
