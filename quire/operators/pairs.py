@@ -1,39 +1,25 @@
-"""Counting pairs of items that share groups, without quadratic hot groups.
+"""Counting pairs of items that share groups.
 
 Co-citation (referents sharing citing papers), bibliographic coupling
 (referrers sharing referents), co-authorship and subject-code pairs all ask:
-for items x < y, how many groups hold both? The direct way joins the
-membership table with itself on the group, which emits every pair inside
-every group. One hot group (a paper cited by a tenth of all papers) then
-emits a quadratic number of pairs from a single task.
-
-Here groups larger than ``hot_size`` are handled apart:
-
-  * normal groups are self-joined; each emits at most ``hot_size``^2 pairs;
-  * every item carries the sorted array of hot groups it belongs to; for a
-    pair found through normal groups, the shared hot groups are added with
-    ``array_intersect`` (hot groups are few: at most rows / ``hot_size``);
-  * pairs that share no normal group can only qualify through at least
-    ``min_shared`` hot groups, so they are found by grouping items on each
-    ``min_shared``-subset of their hot groups.
-
-The counts are exact. When ``min_shared`` is 1 every pair in a hot group is
-part of the answer, so the last step emits exactly those answer pairs.
+for items x < y, how many groups hold both?
+
+Joining the membership table with itself on the group emits every pair of every
+group, so a group with a tenth of all items would dominate. But a pair that
+shares ``min_shared`` groups also shares one that is not among the
+``min_shared - 1`` largest groups of either item. Leaving those out of the search,
+and only there, loses no pair; the found pairs are then counted over all groups.
+With ``min_shared`` 1 nothing is left out: every pair of every group is part of
+the answer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def shared_group_pairs(
-    memberships: DataFrame,
-    group: str,
-    item: str,
-    min_shared: int = 1,
-    hot_size: int = 1000,
-) -> DataFrame:
+def shared_group_pairs(memberships: DataFrame, group: str, item: str, min_shared: int = 1) -> DataFrame:
     """Pairs (item_a < item_b) with the number of distinct groups holding both.
 
     ``memberships`` has columns ``group`` and ``item``; NULLs are ignored.
@@ -42,73 +28,26 @@ def shared_group_pairs(
     m = memberships.select(F.col(group).alias("g"), F.col(item).alias("i")).where(
         F.col("g").isNotNull() & F.col("i").isNotNull()
     ).distinct()
+    # Counts come from partially aggregated group-bys, so a hot item or group
+    # never has to fit in one task.
+    degrees = m.groupBy("i").agg(F.count("*").alias("n_groups")).where(F.col("n_groups") >= min_shared)
+    sizes = m.groupBy("g").agg(F.count("*").alias("size")).where(F.col("size") >= 2)
+    searched = m.join(degrees, "i").join(sizes, "g")
     if min_shared > 1:
-        # An item in fewer groups than the threshold can be in no answer pair.
-        # Counts come from partially aggregated group-bys, so a hot item or
-        # group never has to fit in one task.
-        often = m.groupBy("i").count().where(F.col("count") >= min_shared).select("i")
-        m = m.join(often, "i", "left_semi")
-    sizes = m.groupBy("g").agg(F.count("*").alias("_size")).where(F.col("_size") >= 2)
-    # Persisted: the hot-group check below and the pair counts both read it.
-    sized = m.join(sizes, "g").persist()
-    normal = sized.where(F.col("_size") <= hot_size).select("g", "i")
-    hot = sized.where(F.col("_size") > hot_size).select("g", "i")
-
-    left = normal.select("g", F.col("i").alias("item_a"))
-    right = normal.select("g", F.col("i").alias("item_b"))
-    normal_pairs = (
-        left.join(right, "g")
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("_n_normal"))
-    )
-    # Whether any group is hot is one scalar; without hot groups the pairs
-    # found through normal groups are the whole answer.
-    if sized.where(F.col("_size") > hot_size).limit(1).count() == 0:
-        return normal_pairs.where(F.col("_n_normal") >= min_shared).select(
-            "item_a", "item_b", F.col("_n_normal").cast("long").alias("n_shared")
-        )
-    hot_sets = hot.groupBy("i").agg(F.array_sort(F.collect_set("g")).alias("_hot"))
-    ha = hot_sets.select(F.col("i").alias("item_a"), F.col("_hot").alias("_hot_a"))
-    hb = hot_sets.select(F.col("i").alias("item_b"), F.col("_hot").alias("_hot_b"))
-    with_hot = normal_pairs.join(ha, "item_a", "left").join(hb, "item_b", "left")
-    n_hot = F.coalesce(F.size(F.array_intersect("_hot_a", "_hot_b")), F.lit(0))
-    via_normal = with_hot.select(
+        largest = Window.partitionBy("i").orderBy(F.desc("size"), F.desc("g"))
+        searched = searched.withColumn("place", F.row_number().over(largest)).where(F.col("place") >= min_shared)
+    left = searched.select("g", F.col("i").alias("item_a"), F.col("n_groups").alias("n_a"))
+    right = searched.select("g", F.col("i").alias("item_b"), F.col("n_groups").alias("n_b"))
+    met = left.join(right, "g").where(F.col("item_a") < F.col("item_b"))
+    if min_shared == 1:
+        return met.groupBy("item_a", "item_b").agg(F.count("*").alias("n_shared"))
+
+    # Each found pair lists the groups of its item with fewer ones and keeps those of the other.
+    fewer_a = F.col("n_a") <= F.col("n_b")
+    found = met.select(
         "item_a", "item_b",
-        (F.col("_n_normal") + F.when(F.col("_hot_a").isNull() | F.col("_hot_b").isNull(), 0).otherwise(n_hot))
-        .cast("long").alias("n_shared"),
-    )
-
-    # Pairs sharing no normal group: they share at least min_shared hot groups.
-    k = min_shared
-    subsets = hot_sets.where(F.size("_hot") >= k).select(
-        "i", "_hot", F.explode(_k_subsets(F.col("_hot"), k)).alias("_subset")
-    )
-    sa = subsets.select(F.col("i").alias("item_a"), F.col("_hot").alias("_hot_a"), "_subset")
-    sb = subsets.select(F.col("i").alias("item_b"), F.col("_hot").alias("_hot_b"), "_subset")
-    hot_only = (
-        sa.join(sb, "_subset")
-        .where(F.col("item_a") < F.col("item_b"))
-        .select("item_a", "item_b", F.size(F.array_intersect("_hot_a", "_hot_b")).cast("long").alias("n_shared"))
-        .dropDuplicates(["item_a", "item_b"])
-        .join(normal_pairs.select("item_a", "item_b"), ["item_a", "item_b"], "left_anti")
-    )
-    return via_normal.unionByName(hot_only).where(F.col("n_shared") >= min_shared)
-
-
-def _k_subsets(arr, k: int):
-    """All k-element subsets of a sorted array, as arrays, in a JVM expression."""
-    n = F.size(arr)
-    if k == 1:
-        return F.transform(arr, lambda x: F.array(x))
-    if k == 2:
-        return F.flatten(F.transform(F.sequence(F.lit(1), n), lambda a: F.transform(
-            F.slice(arr, a + 1, n), lambda y: F.array(F.try_element_at(arr, a), y)
-        )))
-    if k == 3:
-        return F.flatten(F.flatten(F.transform(F.sequence(F.lit(1), n), lambda a: F.transform(
-            F.sequence(a + 1, F.greatest(n, a + 1)), lambda b: F.transform(
-                F.slice(arr, b + 1, n), lambda z: F.array(F.try_element_at(arr, a), F.try_element_at(arr, b), z)
-            )
-        ))))
-    raise ValueError("min_shared above 3 is not supported")
+        F.when(fewer_a, F.col("item_a")).otherwise(F.col("item_b")).alias("i"),
+        F.when(fewer_a, F.col("item_b")).otherwise(F.col("item_a")).alias("other"),
+    ).distinct()
+    both = found.join(m, "i").join(m.withColumnRenamed("i", "other"), ["g", "other"], "left_semi")
+    return both.groupBy("item_a", "item_b").agg(F.count("*").alias("n_shared")).where(F.col("n_shared") >= min_shared)

@@ -25,6 +25,7 @@ from quire.operators.paper_rows import (
     classify_papers,
     coerce_papers,
     explode_members,
+    resolve_by_parts,
 )
 from quire.plans import articles as A
 from quire.sources.feeds import PAPER_FEED, read_feed
@@ -116,6 +117,23 @@ def paper_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def paper_version_gaps(spark: SparkSession, tables_dir: str, min_loads: int = 1) -> DataFrame:
+    """Papers that later loads listed without changing their current version, to steer re-fetching.
+
+    A load lists a paper if any of its rows stands for it by position, even one
+    that was rejected.
+    """
+    feed, registry = _inputs(spark, tables_dir)
+    current = current_rows(core_versions(feed, registry)).select("aid", F.col("ts_entry").alias("version_ts"))
+    listed = resolve_by_parts(feed.select("aref", "load_ts").distinct(), registry).where("aid is not null")
+    later = current.join(listed.select("aid", "load_ts").distinct(), "aid").where(F.col("load_ts") > F.col("version_ts"))
+    gaps = later.groupBy("aid", "version_ts").agg(F.count("*").alias("n_loads"), F.max("load_ts").alias("last_listed"))
+    paths = registry.groupBy("aid").agg(F.min("aref").alias("aref"))
+    return gaps.where(F.col("n_loads") >= min_loads).join(paths, "aid").select(
+        "aid", "aref", "version_ts", "n_loads", "last_listed"
+    )
+
+
 def paper_as_of(spark: SparkSession, tables_dir: str, t: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each paper's core fields and member lists as they stood at ``t``."""
     feed, registry = _inputs(spark, tables_dir)

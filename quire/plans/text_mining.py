@@ -12,7 +12,7 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -158,31 +158,38 @@ def subject_code_classifier(spark: SparkSession, tables_dir: str, threshold: flo
 def paper_topic_clusters(spark: SparkSession, tables_dir: str, k: int = 20, seed: int = 7) -> DataFrame:
     """Cluster current papers into ``k`` topics by the words of title and abstract.
 
-    TF-IDF vectors (vocabulary of words in at least two papers, stop words
-    removed), L2-normalised, clustered with k-means (k-means|| start). Each
-    topic is described by the five terms with the largest centre weights.
+    TF-IDF vectors over all words (hashed, stop words removed), L2-normalised,
+    clustered with k-means (k-means|| start). Each topic is described by its five
+    words with the most papers times IDF. Papers without words are topic -1.
     """
     core = current_rows(P._core(spark, tables_dir))
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("abstract", F.lit("")))
-    # Persisted: the vocabulary, IDF and every k-means round pass over the words.
-    docs = core.select("aid", word_tokens(text).alias("words")).where(F.size("words") > 0).persist()
+    # Persisted: the IDF and every k-means round pass over the words.
+    words = core.select("aid", word_tokens(text).alias("words"))
+    docs = StopWordsRemover(inputCol="words", outputCol="terms").transform(words).persist()
     pipeline = Pipeline(stages=[
-        StopWordsRemover(inputCol="words", outputCol="terms"),
-        CountVectorizer(inputCol="terms", outputCol="tf", minDF=2.0, vocabSize=1 << 16),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 18),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed),
     ])
-    model = pipeline.fit(docs)
-    vocab = model.stages[1].vocabulary
-    centers = model.stages[-1].clusterCenters()
-    top_terms = [
-        (i, [vocab[j] for j in sorted(range(len(c)), key=lambda j: -c[j])[:5]]) for i, c in enumerate(centers)
-    ]
-    terms = spark.createDataFrame(top_terms, "topic int, topic_terms array<string>")
-    return model.transform(docs).select("aid", F.col("topic").cast("int").alias("topic")).join(
-        F.broadcast(terms), "topic"
-    ).select("aid", "topic", "topic_terms")
+    filled = docs.where(F.size("terms") > 0)
+    model = pipeline.fit(filled)
+    placed = model.transform(filled).select("aid", "terms", F.col("topic").cast("int").alias("topic"))
+
+    used = placed.select("topic", F.explode(F.array_distinct("terms")).alias("term"))
+    per_topic = used.groupBy("topic", "term").agg(F.count("*").alias("n"))
+    everywhere = Window.partitionBy("term")
+    weight = F.col("n") * F.log(F.lit(filled.count() + 1) / F.sum("n").over(everywhere))
+    best = Window.partitionBy("topic").orderBy(F.desc("weight"), "term")
+    top = per_topic.withColumn("weight", weight).withColumn("place", F.row_number().over(best)).where("place <= 5")
+    terms = top.groupBy("topic").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda t: t["term"]).alias("topic_terms")
+    )
+    wordless = docs.where(F.size("terms") == 0).select(
+        "aid", F.lit(-1).alias("topic"), F.array().cast("array<string>").alias("topic_terms")
+    )
+    return placed.join(F.broadcast(terms), "topic").select("aid", "topic", "topic_terms").unionByName(wordless)
 
 
 # ---------------------------------------------------------------- authors
@@ -203,14 +210,14 @@ def author_disambiguation(spark: SparkSession, tables_dir: str) -> DataFrame:
     connected components are the persons (named by their smallest variant):
 
       * the variant spelled without case and spacing differences;
-      * its blocking key (last name, first initial) with the paper's
-        smallest other coauthor key: same-key variants writing with the
-        same coauthor are one person;
+      * its blocking key (last name, first initial) with the key of each
+        coauthor of the paper: same-key variants writing with the same
+        coauthor are one person;
       * its blocking key with an author short ID of a single-author paper
         (only there are IDs and names paired).
 
-    Every mention yields a fixed number of evidence rows, so no pairs are
-    formed inside a paper or a name group, however large.
+    A paper yields one evidence row for each author and coauthor, which a join
+    spreads over tasks; no pairs are formed inside a name group, however large.
     """
     feed, registry = P._inputs(spark, tables_dir)
     authors = current_rows(P.member_versions(feed, registry, "authors")).where(F.col("author") != "").select(
@@ -220,15 +227,13 @@ def author_disambiguation(spark: SparkSession, tables_dir: str) -> DataFrame:
         "aid", "aut_sid"
     )
     keyed = authors.withColumn("key", name_key(F.col("author")))
-    per_paper = keyed.groupBy("aid").agg(F.min("key").alias("k1"), F.count("*").alias("n_authors"))
-    second = keyed.join(per_paper.select("aid", "k1"), "aid").where(F.col("key") > F.col("k1")).groupBy("aid").agg(
-        F.min("key").alias("k2")
+    per_paper = keyed.groupBy("aid").agg(F.count("*").alias("n_authors"))
+    spelled = keyed.select("author", F.concat(F.lit("S|"), F.lower(F.regexp_replace(F.trim("author"), r"\s+", " "))).alias("ev"))
+    others = keyed.select("aid", F.col("key").alias("other")).distinct()
+    coauthor = keyed.join(others, "aid").where(F.col("key") != F.col("other")).select(
+        "author", F.concat_ws("|", F.lit("C"), "key", "other").alias("ev")
     )
-    ctx = keyed.join(per_paper, "aid").join(second, "aid", "left")
-    other = F.when(F.col("key") == F.col("k1"), F.col("k2")).otherwise(F.col("k1"))
-    spelled = ctx.select("author", F.concat(F.lit("S|"), F.lower(F.regexp_replace(F.trim("author"), r"\s+", " "))).alias("ev"))
-    coauthor = ctx.where(other.isNotNull()).select("author", F.concat_ws("|", F.lit("C"), "key", other).alias("ev"))
-    solo = ctx.where(F.col("n_authors") == 1).join(ids, "aid").select(
+    solo = keyed.join(per_paper.where(F.col("n_authors") == 1), "aid").join(ids, "aid").select(
         "author", F.concat_ws("|", F.lit("I"), "key", "aut_sid").alias("ev")
     )
     edges = spelled.unionByName(coauthor).unionByName(solo).distinct()

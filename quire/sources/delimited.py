@@ -101,9 +101,9 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
 def _typed(col: str, type_name: str) -> Column:
     text = F.nullif(F.col(col), F.lit(""))
     if type_name == "date":
-        return F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+        return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
     if type_name == "int":
-        return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("int"))
+        return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
     return text.try_cast(type_name)
 
 

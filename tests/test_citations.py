@@ -43,15 +43,14 @@ def test_graph_drops_bad_pairs_and_merges_feeds(spark):
     }
 
 
-@pytest.mark.parametrize("hot_size", [1000, 3])
-@pytest.mark.parametrize("min_shared", [1, 2, 3])
-def test_shared_pairs_exact_with_hot_groups(spark, hot_size, min_shared):
+@pytest.mark.parametrize("min_shared", [1, 2, 3, 4, 5])
+def test_shared_pairs_exact_with_hot_groups(spark, min_shared):
     # A made-up membership table with one very large group and overlapping small ones.
     rows = [("hot", f"i{k:02d}") for k in range(12)]
     rows += [("g1", "i01"), ("g1", "i02"), ("g1", "i03"), ("g2", "i01"), ("g2", "i02"), ("g3", "i02"), ("g3", "i05")]
     rows += [("hot2", f"i{k:02d}") for k in range(0, 12, 2)] + [("hot3", f"i{k:02d}") for k in range(0, 12, 3)]
     df = spark.createDataFrame(rows, "g string, i string")
-    got = {tuple(r) for r in shared_group_pairs(df, "g", "i", min_shared, hot_size=hot_size).collect()}
+    got = {tuple(r) for r in shared_group_pairs(df, "g", "i", min_shared).collect()}
     assert got == brute_pairs(rows, min_shared)
 
 

@@ -111,3 +111,20 @@ def test_topics_cover_every_paper(spark, sf01):
     rows = topics.collect()
     assert rows and all(0 <= r.topic < 5 and len(r.topic_terms) == 5 for r in rows)
     assert len({r.aid for r in rows}) == len(rows)
+
+
+def test_every_coauthor_links_name_variants(spark, monkeypatch):
+    # Made-up papers: both spellings share a coauthor who is not the first by name on either paper.
+    authors = [
+        ("p1", "Doe, Jane"), ("p1", "Abel, A"), ("p1", "Zorn, Z"),
+        ("p2", "Doe, J."), ("p2", "Bell, B"), ("p2", "Zorn, Z"), ("p3", "Doe, Jim"), ("p3", "Cole, C"),
+    ]
+    schema = "aid string, author string, ts_arch timestamp_ntz"
+    tables = {
+        "authors": spark.createDataFrame([(*a, None) for a in authors], schema),
+        "author_ids": spark.createDataFrame([], "aid string, aut_sid string, ts_arch timestamp_ntz"),
+    }
+    monkeypatch.setattr(P, "_inputs", lambda *_: (None, None))
+    monkeypatch.setattr(P, "member_versions", lambda feed, registry, kind: tables[kind])
+    person = {r.author: r.person for r in T.author_disambiguation(spark, "").collect()}
+    assert person["Doe, Jane"] == person["Doe, J."] != person["Doe, Jim"]
