@@ -14,9 +14,10 @@ million borderline pairs. That bound is used three times:
 Only the connected groups are asked for, so lists are never expanded into all
 pairs. Equal sets are merged first. Then every set is compared with the most
 central member of a few of its lists, the one with the least shingles of its own;
-that joins a family of near copies in linear work. Last, sets that still share a
-list but not a group are compared with each other, unless their own shingles, which
-no intersection can hold, already rule the link out.
+that joins a family of near copies in linear work. What is left are sets that share
+a list but not a group. Two of them can only be linked if they share a rare shingle,
+one of at most ``RARE`` sets, or if the shingles that more sets have suffice for the
+threshold; only such pairs are compared.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ from quire.llm.words import RangeHasher, scramble, split_words
 from quire.operators.graph import connected_components
 
 
+#: Sets that may hold a shingle for it to count as rare.
+RARE = 8
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, sorted; a shorter text is one shingle."""
     words = split_words(texts, lower=True)
@@ -132,12 +137,17 @@ def near_duplicates(
     shingles = candidates.mapInArrow(
         lambda batches: _shingles(batches, shingle_words), "set_id long, shingles array<long>"
     ).select("set_id", F.explode("shingles").alias("shingle"))
-    # Shingles of a single set count once, and their only owner is the smallest one.
-    alone = shingles.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")).where("sets = 1")
+    # A shingle of one set has that set as its smallest; those of a few are looked up.
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id"))
+    lone = counts.where("sets = 1").groupBy("set_id").agg(F.count("*").alias("own"))
+    few_sets = counts.where((F.col("sets") > 1) & (F.col("sets") <= RARE)).select("shingle")
+    rare = stored(shingles.join(few_sets, "shingle"), "rare-shingles")
     shared = F.col("n") - F.coalesce("own", F.lit(0))
     lists = stored(
-        lists.join(alone.groupBy("set_id").agg(F.count("*").alias("own")), "set_id", "left")
-        .where(shared * 100 >= F.col("n") * percent).select("set_id", "n", "value", shared.alias("shared")),
+        lists.join(lone, "set_id", "left")
+        .join(rare.groupBy("set_id").agg(F.count("*").alias("rare")), "set_id", "left")
+        .where(shared * 100 >= F.col("n") * percent)
+        .select("set_id", "n", "value", shared.alias("shared"), (shared - F.coalesce("rare", F.lit(0))).alias("common")),
         "central-lists",
     )
     known = sketches.join(listed, "doc_id").select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"])
@@ -164,19 +174,27 @@ def near_duplicates(
     links = confirmed(near, "links")
     groups = stored(connected_components(links), "groups")
 
-    grouped = lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "value", "set_id", "n", "shared", F.coalesce("component", "set_id").alias("component")
+    groups = groups.withColumnRenamed("node", "set_id")
+    component = F.coalesce("component", "set_id").alias("component")
+    grouped = lists.join(groups, "set_id", "left").select("value", "set_id", "n", "common", component)
+
+    def still_apart(members: DataFrame, key: str) -> DataFrame:
+        """Pairs of members that share ``key`` but no group yet, and have sizes that can be linked."""
+        mixed = members.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        rest = stored(members.join(mixed.where("low < high").select(key), key), "apart")
+        other = rest.select(key, *(F.col(c).alias(f"other_{c}") for c in rest.columns if c != key))
+        return rest.join(other, key).where(
+            (F.col("component") < F.col("other_component"))
+            & (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent)
+            & (F.least("common", "other_common") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent)
+        ).select(*ordered("set_id", "other_set_id"))
+
+    # Rare shingles are no bound on each other: their pairs are compared whatever else they share.
+    sizes = lists.select("set_id", "n").distinct()
+    sharing = rare.join(sizes, "set_id").join(groups, "set_id", "left").select(
+        "shingle", "set_id", "n", F.col("n").alias("common"), component
     )
-    apart = grouped.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high"
-    ).select("value")
-    rest = stored(grouped.join(apart, "value"), "rest")
-    other = rest.toDF("value", "other_id", "other_n", "other_shared", "other_component")
-    pairs = rest.join(other, "value").where(
-        (F.col("component") < F.col("other_component"))
-        & (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent)
-        & (F.least("shared", "other_shared") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent)
-    ).select(*ordered("set_id", "other_id")).distinct()
+    pairs = still_apart(grouped, "value").unionByName(still_apart(sharing, "shingle")).distinct()
     more = confirmed(pairs, "more-links")
     ends = stored(connected_components(links.unionByName(more)), "final-groups")
 
