@@ -11,15 +11,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Warehouse tables written by a job, stream checkpoints and lineage cuts all
-    live below it, so every executor can reach them. The setting must be made
-    by whoever starts the session; a job never invents a machine-local folder.
+    live below it, so every executor can reach them. Where the setting is not
+    made, a folder in the warehouse serves, which is shared as well; a job never
+    invents a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running jobs"
-        )
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
