@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.llm.tables import read_table, small_batches, stored
@@ -176,9 +176,13 @@ def near_duplicates(
 
     groups = groups.withColumnRenamed("node", "set_id")
     component = F.coalesce("component", "set_id").alias("component")
-    grouped = lists.join(groups, "set_id", "left").select("value", "set_id", "n", "common", component)
+    grouped = lists.join(groups, "set_id", "left").select(
+        "value", "set_id", "n", "common", component, F.collect_set("value").over(own).alias("values")
+    )
+    # A pair that shares several lists is taken from one of them.
+    once = F.array_min(F.array_intersect("values", "other_values")) == F.col("value")
 
-    def still_apart(members: DataFrame, key: str) -> DataFrame:
+    def still_apart(members: DataFrame, key: str, taken: Column | bool = True) -> DataFrame:
         """Pairs of members that share ``key`` but no group yet, and have sizes that can be linked."""
         mixed = members.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high"))
         rest = stored(members.join(mixed.where("low < high").select(key), key), "apart")
@@ -187,6 +191,7 @@ def near_duplicates(
             (F.col("component") < F.col("other_component"))
             & (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent)
             & (F.least("common", "other_common") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent)
+            & taken
         ).select(*ordered("set_id", "other_set_id"))
 
     # Rare shingles are no bound on each other: their pairs are compared whatever else they share.
@@ -194,7 +199,7 @@ def near_duplicates(
     sharing = rare.join(sizes, "set_id").join(groups, "set_id", "left").select(
         "shingle", "set_id", "n", F.col("n").alias("common"), component
     )
-    pairs = still_apart(grouped, "value").unionByName(still_apart(sharing, "shingle")).distinct()
+    pairs = still_apart(grouped, "value", once).unionByName(still_apart(sharing, "shingle")).distinct()
     more = confirmed(pairs, "more-links")
     ends = stored(connected_components(links.unionByName(more)), "final-groups")
 
