@@ -103,7 +103,8 @@ def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cited article paths that are not registered articles, with citing counts."""
     g = graph(spark, tables_dir).where(is_article_path("referent"))
     registry = A.article_registry(spark, tables_dir).select(F.col("aref").alias("referent"))
-    return g.join(registry, "referent", "left_anti").groupBy("referent").agg(F.count("*").alias("n_citing"))
+    # Counted first: a paper with a tenth of all links is one row in the join.
+    return g.groupBy("referent").agg(F.count("*").alias("n_citing")).join(registry, "referent", "left_anti")
 
 
 def cocitation_pairs(spark: SparkSession, tables_dir: str, min_shared: int = 3) -> DataFrame:
