@@ -65,17 +65,29 @@ def _sentences(texts: pa.Array) -> Sentences:
     return Sentences(bucket, bounds * (1 + len(STEMS)), np.searchsorted(begins, words.first), start - offsets[text[begins]], end - offsets[text[begins]])
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and other texts of one partition each feature occurs."""
+    seen = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
     for batch in small_batches(batches, "text"):
         found = _sentences(batch.column("text"))
-        cuts = found.first[found.of_text]
+        cuts = found.first[found.of_text].tolist()
+        for toxic, start, end in zip(batch.column("toxic").to_pylist(), cuts[:-1], cuts[1:], strict=True):
+            seen[toxic, np.unique(found.bucket[start:end])] += 1
+    used = np.flatnonzero(seen.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[1, used]), pa.array(seen[0, used])], names=["bucket", "toxic", "other"])
+
+
+def _features(batches: Iterator[pa.RecordBatch], used: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sentences of each text as the numbers of their features that are ``used``, in one list cut by ``sizes``."""
+    for batch in small_batches(batches, "text"):
+        found = _sentences(batch.column("text"))
+        keep = used[found.bucket]
+        first = np.concatenate([[0], np.cumsum(keep)])[found.first]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("toxic"),
-                pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(found.bucket)),
-                pa.ListArray.from_arrays(
-                    pa.array(found.of_text, pa.int32()), pa.array(np.diff(found.first), pa.int32())
-                ),
+                pa.ListArray.from_arrays(pa.array(first[found.of_text], pa.int32()), pa.array(found.bucket[keep])),
+                pa.ListArray.from_arrays(pa.array(found.of_text, pa.int32()), pa.array(np.diff(first), pa.int32())),
             ],
             names=["toxic", "buckets", "sizes"],
         )
@@ -96,8 +108,21 @@ def train_toxicity_model(
     if len(sizes) < 2:
         return nothing
     parts = [labels.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for c in (0, 1)]
-    sample = docs.select("doc_id", "text").join(F.broadcast(parts[0].unionByName(parts[1])), "doc_id")
-    rows = sample.select("toxic", "text").mapInArrow(_features, "toxic int, buckets array<int>, sizes array<int>").toArrow()
+    sample = docs.select("doc_id", "text").join(F.broadcast(parts[0].unionByName(parts[1])), "doc_id").select("toxic", "text")
+
+    # Start from features that occur in clearly more toxic than other texts; the
+    # rest stay at zero, and only the former leave the executors.
+    seen = sample.mapInArrow(_seen, "bucket long, toxic long, other long").groupBy("bucket").agg(
+        F.sum("toxic").alias("toxic"), F.sum("other").alias("other")
+    ).toArrow()
+    bucket, seen_toxic, seen_other = (seen.column(c).to_numpy() for c in ("bucket", "toxic", "other"))
+    n_toxic, n_other = (min(sizes[c], rows_per_class) for c in (1, 0))
+    lift = np.log((seen_toxic + 0.5) / (n_toxic + 1)) - np.log((seen_other + 0.5) / (n_other + 1))
+    weights = np.zeros(1 << BUCKET_BITS)
+    weights[bucket] = np.maximum(0.0, lift - 3 / np.sqrt(np.maximum(seen_toxic, 0.5) + 0.25))
+    used = weights > 0
+
+    rows = sample.mapInArrow(lambda batches: _features(batches, used), "toxic int, buckets array<int>, sizes array<int>").toArrow()
     toxic = rows.column("toxic").to_numpy()
     if len(set(toxic.tolist())) < 2:
         return nothing
@@ -105,21 +130,10 @@ def train_toxicity_model(
     size = pc.list_flatten(rows.column("sizes")).to_numpy()
     of_text = np.concatenate([[0], np.cumsum(pc.list_value_length(rows.column("sizes")).to_numpy())])
     sentence = np.repeat(np.arange(len(size)), size)
-
-    # Start from features that occur in clearly more toxic than other texts; the
-    # rest stay at zero. Then descend the loss of the noisy-or, weighting each text
-    # by its class, with a penalty that sets needless weights to zero.
     owner = np.repeat(np.arange(len(toxic)), np.diff(of_text))
-    pairs = np.unique(bucket.astype(np.int64) * len(toxic) + owner[sentence])
-    is_toxic, feature = toxic[pairs % len(toxic)] == 1, pairs // len(toxic)
-    seen_toxic = np.bincount(feature[is_toxic], minlength=1 << BUCKET_BITS)
-    seen_other = np.bincount(feature[~is_toxic], minlength=1 << BUCKET_BITS)
-    n_toxic = int((toxic == 1).sum())
-    lift = np.log((seen_toxic + 0.5) / (n_toxic + 1)) - np.log((seen_other + 0.5) / (len(toxic) - n_toxic + 1))
-    weights = np.maximum(0.0, lift - 3 / np.sqrt(np.maximum(seen_toxic, 0.5) + 0.25))
-    used = weights[bucket] > 0
-    bucket, sentence = bucket[used], sentence[used]
 
+    # Descend the loss of the noisy-or, weighting each text by its class, with a
+    # penalty that sets needless weights to zero.
     balance = np.array([sizes[c] / max(1, (toxic == c).sum()) for c in (0, 1)])[toxic]
     balance /= balance.sum()
     bias = float(np.log(sizes[1] / (sizes[0] + sizes[1]) / max(1.0, len(size) / len(toxic))))
