@@ -4,7 +4,7 @@ A seed is a fixed mask over a run of words: the masked-out words are ignored, so
 a seed still matches where they were replaced. Hashes of all seeds of the
 benchmark are joined with those at every word of every document. Around each hit
 document and benchmark text are laid side by side, and the pair counts if enough
-words agree.
+words agree in the whole text or in one passage of it.
 
 Documents are never shuffled: benchmarks are broadcast in blocks of bounded size,
 each of which is compared with all documents.
@@ -21,13 +21,18 @@ from quire.llm.tables import read_table
 
 #: Words that count (1) and words that are ignored (0).
 MASKS = ("111010010111", "110011101011", "101101110011")
+#: Words of a passage.
+PASSAGE = 20
+#: How far from its place a word of a passage may stand, where others were put in or left out.
+SLACK = 2
 #: Longer documents are searched in pieces, so that memory does not grow with their length.
 PIECE_WORDS = 1000
 
 
 def _words(text: str) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Hashes of the lower-case runs of letters and digits."""
+    runs = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.transform(runs, lambda w: F.xxhash64(w))
 
 
 def _seeds(frame: DataFrame, place: str, first: Column, last: Column) -> DataFrame:
@@ -62,10 +67,12 @@ def find_leaks(
     """Pairs of a document and a benchmark text that it holds, with some words replaced or cut off.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``; other
-    columns are ignored. A pair is reported when, at the best alignment, at least
-    ``least_overlap`` of the benchmark text's words stand at their place in the
-    document. Returns ``doc_id, item_id, start`` (word of the document where the
-    benchmark text begins; negative if its beginning is cut off) and ``overlap``.
+    columns are ignored. A pair is reported when at least ``least_overlap`` of the
+    benchmark text's words stand at their place in the document, or as many of the
+    words of one passage of it do, give or take ``SLACK`` words: so a part of a text
+    is found, and a text with words put in. Returns ``doc_id, item_id, start`` (word of
+    the document where the benchmark text begins; negative if its beginning is cut
+    off) and ``overlap`` (share of the whole text), both at the best alignment.
     Case and punctuation do not matter. Benchmark texts of fewer words than a mask
     are too common as phrases to be searched, and null texts match nothing. Rows
     that share a ``doc_id`` or ``item_id`` are reported together.
@@ -76,15 +83,19 @@ def find_leaks(
     sizes = F.greatest(F.size("words") - len(MASKS[0]) + 1, F.lit(0)) * len(MASKS)
     total, longest = items.agg(F.coalesce(F.sum(sizes), F.lit(0)), F.coalesce(F.max(F.size("words")), F.lit(0))).first()
     blocks = max(1, -(-total // seeds_per_block))
-    pieces = _pieces(documents, max(0, longest))
+    pieces = _pieces(documents, longest + SLACK)
     found = [_leaks_of_block(pieces, items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == b)) for b in range(blocks)]
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy("doc_id", "item_id")
-        .agg(F.max_by("start", F.struct("overlap", -F.col("start"))).alias("start"), F.max("overlap").alias("overlap"))
+        .agg(
+            F.max_by("start", F.struct("overlap", -F.col("start"))).alias("start"), F.max("overlap").alias("overlap"),
+            F.max("passage").alias("passage"),
+        )
         # Asked of single hits, this would become a condition of the join, and every
         # seed would be handed over with all words of its piece.
-        .where(F.col("overlap") >= least_overlap)
+        .where(F.greatest("overlap", "passage") >= least_overlap)
+        .drop("passage")
     )
 
 
@@ -96,7 +107,23 @@ def _leaks_of_block(pieces: DataFrame, items: DataFrame) -> DataFrame:
     beside = F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.size("item") + F.least(shift, F.lit(0)))
     inside = F.slice("item", F.greatest(-shift, F.lit(0)) + 1, F.size("item"))
     equal = F.size(F.filter(F.zip_with(inside, beside, lambda a, b: a.eqNullSafe(b)), lambda same: same))
-    return hits.select("doc_id", "item_id", (F.col("begin") + shift).alias("start"), (equal / F.size("item")).alias("overlap"))
+    first = F.greatest(F.col("item_place") - PASSAGE + 1, F.lit(0))
+
+    def stands(word: Column, number: Column) -> Column:
+        place = shift + first + number
+        begin = F.greatest(place - SLACK, F.lit(0))
+        return F.array_contains(F.slice("words", begin + 1, F.greatest(place + SLACK + 1 - begin, F.lit(0))), word)
+
+    compared = hits.select(
+        "doc_id", "item_id", (F.col("begin") + shift).alias("start"), (equal / F.size("item")).alias("overlap"),
+        F.transform(F.slice("item", first + 1, F.lit(2 * PASSAGE - 1)), stands).alias("near"),
+        F.least(F.size("item"), F.lit(PASSAGE)).alias("length"),
+    )
+    passages = F.transform(
+        F.sequence(F.lit(0), F.size("near") - F.col("length")),
+        lambda i: F.size(F.filter(F.slice("near", i + 1, F.col("length")), lambda same: same)),
+    )
+    return compared.select("doc_id", "item_id", "start", "overlap", (F.array_max(passages) / F.col("length")).alias("passage"))
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,3 +59,15 @@ def test_odd_rows(spark):
 
 def test_masks_have_one_length_and_weight():
     assert len({(len(m), m.count("1")) for m in MASKS}) == 1
+
+
+def test_parts_and_texts_with_words_put_in_are_found(spark):
+    # Made-up texts: half of one, and whole ones with a word put in or left out in the middle.
+    long, short = [f"a{i}" for i in range(500)], [f"b{i}" for i in range(24)]
+    other = [f"c{i}" for i in range(100)]
+    docs = [other + long[100:350] + other, long[:250] + ["new"] + long[250:], short[:12] + ["new"] + short[12:], short[:12] + short[13:], other]
+    found = find_leaks(
+        spark.createDataFrame([(d, " ".join(w), "") for d, w in enumerate(docs)], DOCS),
+        spark.createDataFrame([(1, " ".join(long), ""), (2, " ".join(short), "")], ITEMS),
+    )
+    assert sorted((r.doc_id, r.item_id, r.start) for r in found.collect()) == [(0, 1, 0), (1, 1, 0), (2, 2, 0), (3, 2, 0)]
