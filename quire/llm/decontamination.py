@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 
 from quire.llm.tables import read_table
 
-#: Words that count (1) and words that are ignored (0).
-MASKS = ("111010010111", "110011101011", "101101110011")
+#: Words that count (1) and words that are ignored (0). Whichever three fifths of twelve or
+#: more words agree, some mask fits them.
+MASKS = (
+    "101110000000", "110010100000", "110100001000", "111001000000", "100100010100",
+    "100100000011", "101000110000", "110001000010", "111010000000",
+)
 #: Words of a passage.
 PASSAGE = 20
 #: How far from its place a word of a passage may stand, where others were put in or left out.
@@ -36,10 +40,16 @@ def _words(text: str) -> Column:
 
 
 def _seeds(frame: DataFrame, place: str, first: Column, last: Column) -> DataFrame:
-    """One row for each mask and each place from ``first`` to ``last`` in ``words``: the place and its ``seed``."""
+    """One row for each mask and each place from ``first`` to ``last`` in ``words``: the place and its ``seed``.
+
+    The seed is null where the mask reaches beyond the words.
+    """
     starts = frame.where(last >= first).withColumn(place, F.explode(F.sequence(first, last)))
     hashes = [
-        F.xxhash64(F.lit(number), *(F.get("words", F.col(place) + i) for i, used in enumerate(mask) if used == "1"))
+        F.when(
+            F.col(place) + mask.rindex("1") < F.size("words"),
+            F.xxhash64(F.lit(number), *(F.get("words", F.col(place) + i) for i, used in enumerate(mask) if used == "1")),
+        )
         for number, mask in enumerate(MASKS)
     ]
     return starts.withColumn("seed", F.explode(F.array(*hashes)))
@@ -80,7 +90,7 @@ def find_leaks(
     """
     documents = docs.select("doc_id", _words("text").alias("words")).where("words is not null")
     items = benchmark.select("item_id", _words("text").alias("words")).distinct()
-    sizes = F.greatest(F.size("words") - len(MASKS[0]) + 1, F.lit(0)) * len(MASKS)
+    sizes = F.size("words") * len(MASKS)
     total, longest = items.agg(F.coalesce(F.sum(sizes), F.lit(0)), F.coalesce(F.max(F.size("words")), F.lit(0))).first()
     blocks = max(1, -(-total // seeds_per_block))
     pieces = _pieces(documents, longest + SLACK)
@@ -100,8 +110,9 @@ def find_leaks(
 
 
 def _leaks_of_block(pieces: DataFrame, items: DataFrame) -> DataFrame:
-    last = F.size("words") - len(MASKS[0])
-    seeds = _seeds(items.withColumn("item", F.col("words")), "item_place", F.lit(0), last).drop("words")
+    last = F.size("words") - 1
+    long_enough = items.where(F.size("words") >= len(MASKS[0])).withColumn("item", F.col("words"))
+    seeds = _seeds(long_enough, "item_place", F.lit(0), last).where("seed is not null").drop("words")
     hits = _seeds(pieces, "place", F.col("own"), F.least(last, F.col("own") + PIECE_WORDS - 1)).join(F.broadcast(seeds), "seed")
     shift = F.col("place") - F.col("item_place")
     beside = F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.size("item") + F.least(shift, F.lit(0)))

@@ -1,6 +1,9 @@
+import itertools
 import random
 import re
 
+import numpy as np
+
 from quire.llm.decontamination import MASKS, find_leaks
 
 DOCS, ITEMS = "doc_id long, text string, item_id string", "item_id long, text string, doc_id string"
@@ -71,3 +74,31 @@ def test_parts_and_texts_with_words_put_in_are_found(spark):
         spark.createDataFrame([(1, " ".join(long), ""), (2, " ".join(short), "")], ITEMS),
     )
     assert sorted((r.doc_id, r.item_id, r.start) for r in found.collect()) == [(0, 1, 0), (1, 1, 0), (2, 2, 0), (3, 2, 0)]
+
+
+def test_some_mask_fits_wherever_three_fifths_agree():
+    # Longer texts consist of parts of 12 to 23 words, in one of which three fifths agree.
+    for n in range(12, 24):
+        places = itertools.combinations([1 << i for i in range(n)], -(-3 * n // 5))
+        left = np.fromiter(map(sum, places), dtype=np.int32)
+        for mask in MASKS:
+            bits = int(mask[::-1], 2)
+            for shift in range(n - bits.bit_length() + 1):
+                left = left[left & (bits << shift) != bits << shift]
+        assert len(left) == 0
+
+
+def test_every_text_with_enough_words_left_is_found(spark):
+    # Made-up copies with every third or fourth word, or 10 to 30 % of the words, replaced.
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    items = [(i, " ".join(word() for _ in range(rng.randrange(12, 40))), "") for i in range(60)]
+    docs = []
+    for i, text, _ in items:
+        for gone in (3, 4, 0.1, 0.2, 0.3):
+            kept = [(k % gone < gone - 1) if gone > 1 else rng.random() >= gone for k in range(60)]
+            copy = [w if k else word() for w, k in zip(text.split(), kept)]
+            docs.append((len(docs), " ".join([word(), word(), *copy, word()]), ""))
+    want = brute(docs, items, 0.6)
+    got = {(r.doc_id, r.item_id) for r in find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()}
+    assert len(want) > 270 and set(want) <= got
