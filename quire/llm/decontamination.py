@@ -4,7 +4,8 @@ A seed is a fixed mask over a run of words: the masked-out words are ignored, so
 a seed still matches where they were replaced. Hashes of all seeds of the
 benchmark are joined with those at every word of every document. Around each hit
 document and benchmark text are laid side by side, and the pair counts if enough
-words agree in the whole text or in one passage of it.
+words agree in the whole text or in one passage of it. Texts shorter than a mask
+have one seed of all their words, and are found where they stand unchanged.
 
 Documents are never shuffled: benchmarks are broadcast in blocks of bounded size,
 each of which is compared with all documents.
@@ -12,6 +13,7 @@ each of which is compared with all documents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +41,7 @@ def _words(text: str) -> Column:
     return F.transform(runs, lambda w: F.xxhash64(w))
 
 
-def _seeds(frame: DataFrame, place: str, first: Column, last: Column) -> DataFrame:
+def _seeds(frame: DataFrame, place: str, first: Column, last: Column, masks: Sequence[str]) -> DataFrame:
     """One row for each mask and each place from ``first`` to ``last`` in ``words``: the place and its ``seed``.
 
     The seed is null where the mask reaches beyond the words.
@@ -48,9 +50,9 @@ def _seeds(frame: DataFrame, place: str, first: Column, last: Column) -> DataFra
     hashes = [
         F.when(
             F.col(place) + mask.rindex("1") < F.size("words"),
-            F.xxhash64(F.lit(number), *(F.get("words", F.col(place) + i) for i, used in enumerate(mask) if used == "1")),
+            F.xxhash64(F.lit(int(mask, 2)), *(F.get("words", F.col(place) + i) for i, used in enumerate(mask) if used == "1")),
         )
-        for number, mask in enumerate(MASKS)
+        for mask in masks
     ]
     return starts.withColumn("seed", F.explode(F.array(*hashes)))
 
@@ -83,18 +85,24 @@ def find_leaks(
     is found, and a text with words put in. Returns ``doc_id, item_id, start`` (word of
     the document where the benchmark text begins; negative if its beginning is cut
     off) and ``overlap`` (share of the whole text), both at the best alignment.
-    Case and punctuation do not matter. Benchmark texts of fewer words than a mask
-    are too common as phrases to be searched, and null texts match nothing. Rows
-    that share a ``doc_id`` or ``item_id`` are reported together.
+    Case and punctuation do not matter. Benchmark texts of fewer words than a mask,
+    down to a single word, are reported where all their words stand in a row. Null
+    texts and texts without a word match nothing. Rows that share a ``doc_id`` or ``item_id`` are reported together.
     ``seeds_per_block`` bounds what is broadcast at a time.
     """
     documents = docs.select("doc_id", _words("text").alias("words")).where("words is not null")
     items = benchmark.select("item_id", _words("text").alias("words")).distinct()
     sizes = F.size("words") * len(MASKS)
-    total, longest = items.agg(F.coalesce(F.sum(sizes), F.lit(0)), F.coalesce(F.max(F.size("words")), F.lit(0))).first()
+    short = F.when(F.size("words").between(1, len(MASKS[0]) - 1), F.size("words"))
+    total, longest, lengths = items.where("words is not null").agg(
+        F.coalesce(F.sum(sizes), F.lit(0)), F.coalesce(F.max(F.size("words")), F.lit(0)), F.collect_set(short)
+    ).first()
     blocks = max(1, -(-total // seeds_per_block))
     pieces = _pieces(documents, longest + SLACK)
-    found = [_leaks_of_block(pieces, items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == b)) for b in range(blocks)]
+    found = [
+        _leaks_of_block(pieces, items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == b), sorted(lengths))
+        for b in range(blocks)
+    ]
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy("doc_id", "item_id")
@@ -109,11 +117,16 @@ def find_leaks(
     )
 
 
-def _leaks_of_block(pieces: DataFrame, items: DataFrame) -> DataFrame:
+def _leaks_of_block(pieces: DataFrame, items: DataFrame, short: list[int]) -> DataFrame:
+    """Hits of the seeds of ``items``; ``short`` has the lengths of those that are shorter than a mask."""
     last = F.size("words") - 1
-    long_enough = items.where(F.size("words") >= len(MASKS[0])).withColumn("item", F.col("words"))
-    seeds = _seeds(long_enough, "item_place", F.lit(0), last).where("seed is not null").drop("words")
-    hits = _seeds(pieces, "place", F.col("own"), F.least(last, F.col("own") + PIECE_WORDS - 1)).join(F.broadcast(seeds), "seed")
+    items = items.withColumn("item", F.col("words"))
+    seeds = reduce(DataFrame.unionByName, [
+        _seeds(items.where(F.size("words") >= len(MASKS[0])), "item_place", F.lit(0), last, MASKS),
+        *(_seeds(items.where(F.size("words") == n), "item_place", F.lit(0), F.lit(0), ["1" * n]) for n in short),
+    ]).where("seed is not null").drop("words")
+    masks = [*MASKS, *("1" * n for n in short)]
+    hits = _seeds(pieces, "place", F.col("own"), F.least(last, F.col("own") + PIECE_WORDS - 1), masks).join(F.broadcast(seeds), "seed")
     shift = F.col("place") - F.col("item_place")
     beside = F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.size("item") + F.least(shift, F.lit(0)))
     inside = F.slice("item", F.greatest(-shift, F.lit(0)) + 1, F.size("item"))

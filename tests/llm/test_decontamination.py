@@ -53,7 +53,7 @@ def test_odd_rows(spark):
     items = [(1, item, ""), (1, item, ""), (2, None, ""), (3, "", ""), (4, "a b", ""), (None, item, "")]
     got = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
     assert sorted((r.doc_id or 0, r.item_id or 0, r.start) for r in got) == [
-        (d, i, s) for d, s in ((0, 0), (3, 0), (4, -4), (5, 300_000)) for i in (0, 1)
+        *((d, i, s) for d, s in ((0, 0), (3, 0), (4, -4), (5, 300_000)) for i in (0, 1)), (6, 4, 0)
     ]
     empty = spark.createDataFrame([], DOCS)
     assert find_leaks(empty, spark.createDataFrame(items, ITEMS)).count() == 0
@@ -102,3 +102,11 @@ def test_every_text_with_enough_words_left_is_found(spark):
     want = brute(docs, items, 0.6)
     got = {(r.doc_id, r.item_id) for r in find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()}
     assert len(want) > 270 and set(want) <= got
+
+
+def test_short_texts_are_found_unchanged(spark):
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n)), "") for n in range(1, 13)]
+    docs = [(n, f"Before, {text.upper()}? After", "") for n, text, _ in items]
+    docs += [(20, " ".join(items[4][1].split()[:4]), ""), (21, "one w6x0 w6x1 w6x2 other w6x3 w6x4 w6x5", "")]
+    got = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.overlap) for r in got) == [(n, n, 1, 1.0) for n in range(1, 13)]
