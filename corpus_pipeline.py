@@ -26,8 +26,11 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language: those without any letter go."""
-    found = identify_language(docs.withColumnsRenamed({"score": "_score"}), train_language_model(docs), keep_text=True)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(
+    model = train_language_model(docs)
+    found = identify_language(docs.withColumnsRenamed({"score": "_score"}), model, keep_text=True)
+    # Without any label no language is learned, and all texts are undetermined.
+    in_language = F.col("lang_pred") != UNDETERMINED if model.languages else F.col("text").rlike(r"\p{L}")
+    return found.where(in_language).select(
         *(F.col("_score").alias("score") if c == "score" else c for c in docs.columns)
     )
 

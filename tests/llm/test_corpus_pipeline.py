@@ -36,6 +36,12 @@ def test_each_stage_drops_its_own_cases(spark, sf001):
     assert leaks == mix == [*range(1, 10), 30, 40]
 
 
+def test_texts_stay_when_no_language_is_given(spark, sf001):
+    rows = [(1, "some words", None, "s", 1), (2, "12 34 !", None, "s", 1), (3, None, None, "s", 1), (4, "слова", None, "s", 1)]
+    kept = corpus_pipeline.keep_identified_languages(spark, spark.createDataFrame(rows, SCHEMA), sf001)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_empty_documents(spark, sf001):
     assert kept_by_stage(spark, spark.createDataFrame([], SCHEMA), sf001) == [[]] * 5
 
