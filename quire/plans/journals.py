@@ -117,9 +117,8 @@ def ranking_report_as_of(spark: SparkSession, tables_dir: str, t: dt.datetime =
     return _report(registry, metrics)
 
 
-def journal_queue(spark: SparkSession, tables_dir: str, below: int = 71) -> DataFrame:
-    """Codes of journals whose current rank is below ``below``, in rank order."""
-    ranks = current_rows(journal_rank_history(spark, tables_dir))
+def queue_of(ranks: DataFrame, below: int = 71) -> DataFrame:
+    """Codes of the journals in ``ranks`` (pub, jour, rank) ranked below ``below``, in rank order."""
     return (
         ranks.where(F.col("rank").isNotNull() & (F.col("rank") < below))
         .select(F.concat("pub", F.lit("/"), "jour").alias("kuerzel"), "rank")
@@ -127,6 +126,11 @@ def journal_queue(spark: SparkSession, tables_dir: str, below: int = 71) -> Data
     )
 
 
+def journal_queue(spark: SparkSession, tables_dir: str, below: int = 71) -> DataFrame:
+    """Codes of journals whose current rank is below ``below``, in rank order."""
+    return queue_of(current_rows(journal_rank_history(spark, tables_dir)), below)
+
+
 def journal_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each rank version beside the rank it replaced."""
     ranks = journal_rank_history(spark, tables_dir)

@@ -1,8 +1,8 @@
 """Scrape jobs: extract from stored pages and land the results as feed loads.
 
-Each job computes its rows once (persisted), writes them, once and into
-folders that must not exist yet, in the shape the loaders read (a journal feed load, a paper feed load with its two edge loads,
-an article inbox load) plus its rejects, and returns the extracted rows.
+Each job parses its pages once, writes what it extracted below a new folder, and
+derives everything else from what it wrote. Loads are landed under the names and in
+the shape of the feeds, so the folder serves every loader as a folder of feeds.
 """
 
 from __future__ import annotations
@@ -10,44 +10,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.plans import journals as J
 from quire.plans import pages as G
 from quire.session import new_run_folder
-from quire.sources.feeds import CRAWL_PAGES, read_feed
+from quire.sources.feeds import (
+    ARTICLE_INBOX,
+    CITATION_EDGES,
+    CRAWL_PAGES,
+    JOURNAL_FEED,
+    PAPER_FEED,
+    REFERENCE_EDGES,
+    feed_path,
+    read_feed,
+)
 
 
-def _root(spark: SparkSession, root: str | None, name: str) -> str:
-    return root or new_run_folder(spark, name)
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def ranking_page_scrape(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Scrape every stored ranking page; land a journal feed load per fetch and the rejects."""
-    root = _root(spark, root, "ranking_page_scrape")
-    rows, rejected = G.extract_ranking(G.ranking_candidates(read_feed(spark, tables_dir, CRAWL_PAGES)))
-    rows = rows.persist()
+def land_rankings(pages: DataFrame, root: str) -> DataFrame:
+    """Scrape all ranking pages; land a journal feed load per fetch and the rejects; the rows."""
+    candidates = _written(G.ranking_candidates(pages), f"{root}/ranking_candidates")
+    rows, rejected = G.extract_ranking(candidates)
     rejected.write.mode("errorifexists").parquet(f"{root}/ranking_rejects")
-    G.as_journal_load(rows).write.mode("errorifexists").parquet(f"{root}/journal_feed")
+    rows = _written(rows, f"{root}/ranking_rows")
+    G.as_journal_load(rows).write.mode("errorifexists").parquet(feed_path(root, JOURNAL_FEED))
     return rows
 
 
+def land_listings(queue: DataFrame, pages: DataFrame, root: str) -> DataFrame:
+    """Walk the listing pages of queued journals; land the links as one inbox load; the links.
+
+    The load is stamped with the crawl time: the newest fetch of a listing page.
+    """
+    links = _written(G.listing_walk(queue, pages)[0], f"{root}/listing_links")
+    crawl_ts = pages.where(G.url_path().startswith("/s/")).agg(F.max("fetched_ts")).first()[0]
+    G.as_inbox_load(links, crawl_ts).write.mode("errorifexists").parquet(feed_path(root, ARTICLE_INBOX))
+    return links
+
+
+def land_papers(pages: DataFrame, root: str) -> DataFrame:
+    """Scrape all paper pages; land one paper load and its two edge loads; the paper rows."""
+    fields = _written(G.paper_page_fields(pages), f"{root}/parsed_papers")
+    for name, load in zip((PAPER_FEED, REFERENCE_EDGES, CITATION_EDGES), G.paper_page_loads(fields), strict=True):
+        load.write.mode("errorifexists").parquet(feed_path(root, name))
+    return G.paper_rows(fields)
+
+
+def ranking_page_scrape(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Journal feed rows from every stored ranking page, landed as loads."""
+    return land_rankings(read_feed(spark, tables_dir, CRAWL_PAGES), root or new_run_folder(spark, "ranking_page_scrape"))
+
+
 def paper_page_scrape(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Scrape every stored paper page; land one paper feed load and its two edge loads."""
-    root = _root(spark, root, "paper_page_scrape")
-    papers, refs, cits = G.paper_page_loads(spark, tables_dir)
-    papers.write.mode("errorifexists").parquet(f"{root}/paper_feed")
-    refs.write.mode("errorifexists").parquet(f"{root}/reference_edges")
-    cits.write.mode("errorifexists").parquet(f"{root}/citation_edges")
-    return G.paper_page_scrape(spark, tables_dir)
+    """Paper feed rows from every stored paper page, landed with their links."""
+    return land_papers(read_feed(spark, tables_dir, CRAWL_PAGES), root or new_run_folder(spark, "paper_page_scrape"))
 
 
 def listing_crawl(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Walk the listing pages of queued journals; land the links as one inbox load.
-
-    The load is stamped with the crawl time: the newest fetch among the pages read.
-    """
-    root = _root(spark, root, "listing_crawl")
-    links, _ = G.listing_walk(spark, tables_dir)
-    links = links.persist()
-    pages = read_feed(spark, tables_dir, CRAWL_PAGES).where(G.url_path().startswith("/s/"))
-    crawl_ts = pages.agg(F.max("fetched_ts")).first()[0]
-    G.as_inbox_load(links, crawl_ts).write.mode("errorifexists").parquet(f"{root}/article_inbox")
-    return links
+    """Article links from the listing pages of every queued journal, landed as an inbox load."""
+    pages = read_feed(spark, tables_dir, CRAWL_PAGES)
+    return land_listings(J.journal_queue(spark, tables_dir), pages, root or new_run_folder(spark, "listing_crawl"))
