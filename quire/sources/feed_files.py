@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NULL = "\\N"
+#: Text that goes to one file, about.
+FILE_BYTES = 128 << 20
 
 
 def _marks(sep: str) -> list[tuple[str, str]]:
@@ -20,7 +22,11 @@ def _marks(sep: str) -> list[tuple[str, str]]:
 
 
 def write_loads(feed: DataFrame, path: str, sep: str, load: str) -> None:
-    """Write ``feed`` to a new folder ``path``, the rows of each value of ``load`` to files of their own."""
+    """Write ``feed`` to a new folder ``path``, the rows of each value of ``load`` to files of their own.
+
+    A load is gathered in one file, or in several if it is large, so the number of
+    files follows the amount of data.
+    """
     values = []
     for name in feed.columns:
         if name != load:
@@ -29,6 +35,13 @@ def write_loads(feed: DataFrame, path: str, sep: str, load: str) -> None:
                 value = F.replace(value, F.lit(text), F.lit(mark))
             values.append(F.coalesce(value, F.lit(NULL)))
     lines = feed.select(F.concat_ws(sep, *values).alias("value"), F.col(load).cast("string").alias("load"))
+    size = F.sum(F.octet_length("value") + 1)
+    sizes = lines.groupBy("load").agg(F.ceil(size / FILE_BYTES).alias("files"))  # one row per load
+    spread = F.pmod(F.xxhash64("value"), F.col("files"))
+    dealt = lines.join(F.broadcast(sizes.withColumnRenamed("load", "of")), F.col("load").eqNullSafe(F.col("of")))
+    # The number is given so that many small loads are not all written by one task.
+    tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = dealt.withColumn("spread", spread).repartition(tasks, "load", "spread").select("value", "load")
     lines.write.partitionBy("load").option("lineSep", "\n").text(path)
 
 
