@@ -20,6 +20,7 @@ from quire.functions.text import shingle_signature, word_tokens
 from quire.operators.graph import connected_components
 from quire.operators.history import current_rows
 from quire.plans import papers as P
+from quire.session import cut_lineage
 
 # ---------------------------------------------------------------- near duplicates
 
@@ -41,7 +42,7 @@ def similar_pairs(
     signed = docs.select(F.col(key).alias("k"), signature(F.col(text)).alias("_s")).where(
         F.col("_s").isNotNull()
     ).select("k", F.col("_s.shingles").alias("sh"), F.col("_s.bands").alias("_b"))
-    signed = signed.persist()
+    signed = cut_lineage(signed)
     buckets = signed.select("k", F.posexplode("_b").alias("band", "bucket"))
     a = buckets.select(F.col("k").alias("key_a"), "band", "bucket")
     b = buckets.select(F.col("k").alias("key_b"), "band", "bucket")
@@ -139,7 +140,7 @@ def subject_code_classifier(spark: SparkSession, tables_dir: str, threshold: flo
     than not); a paper with no such letter gets its single most likely one.
     """
     docs, letters = _labelled_papers(spark, tables_dir)
-    docs = docs.persist()
+    docs = cut_lineage(docs)
     held_out = F.substring("aid", 1, 1).isin("e", "f")
     train, test = docs.where(~held_out), docs.where(held_out)
     weights, constants = train_letter_model(train, letters.join(train.select("aid"), "aid", "left_semi"))
@@ -155,6 +156,10 @@ def subject_code_classifier(spark: SparkSession, tables_dir: str, threshold: flo
 # ---------------------------------------------------------------- topics
 
 
+#: Buckets that words are hashed into for clustering. Centres are dense, so each takes this many numbers.
+TOPIC_FEATURES = 1 << 13
+
+
 def paper_topic_clusters(spark: SparkSession, tables_dir: str, k: int = 20, seed: int = 7) -> DataFrame:
     """Cluster current papers into ``k`` topics by the words of title and abstract.
 
@@ -164,11 +169,11 @@ def paper_topic_clusters(spark: SparkSession, tables_dir: str, k: int = 20, seed
     """
     core = current_rows(P._core(spark, tables_dir))
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("abstract", F.lit("")))
-    # Persisted: the IDF and every k-means round pass over the words.
+    # Written once: the IDF and every k-means round pass over the words.
     words = core.select("aid", word_tokens(text).alias("words"))
-    docs = StopWordsRemover(inputCol="words", outputCol="terms").transform(words).persist()
+    docs = cut_lineage(StopWordsRemover(inputCol="words", outputCol="terms").transform(words).select("aid", "terms"))
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 18),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=TOPIC_FEATURES),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed),

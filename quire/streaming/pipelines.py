@@ -16,7 +16,7 @@ Rules shared by all pipelines:
   * one audit row per written table and load, with the table's size after it.
 
 Only scalars reach the Spark driver: the newest load time of the batch and
-the previous table sizes for the audit.
+the row counts of what it wrote.
 """
 
 from __future__ import annotations
@@ -109,22 +109,13 @@ class LoadPipeline:
     def put_current(self, table: str, df: DataFrame, batch_id: int, versions: dict) -> None:
         versions[table] = self.wh.write(table, df, batch_id)
 
-    def base_count(self, table: str, schema: str) -> int:
-        """Rows of a table before this batch; no job when it was never written."""
-        last = self.wh.last_commit()
-        if last is None:
-            return 0
-        if table.startswith(("ct_", "idx_", "lz_")) and table not in (last.get("versions") or {}):
-            return 0
-        return self.wh.table(table, schema).count()
-
     def history_outputs(
-        self, name: str, merged: DataFrame, schema: str, batch_id: int, versions: dict,
+        self, name: str, merged: DataFrame, batch_id: int, versions: dict,
         events: list, ops: dict, bases: dict,
     ) -> None:
         """Write a history's current and archive tables; collect their audit events."""
         for table, op in ((f"ct_{name}", "merge"), (f"arch_{name}", "insert")):
-            bases[table] = self.base_count(table, schema)
+            bases[table] = self.wh.size(table)
             ops[table] = op
         self.put_current(f"ct_{name}", merged.where(F.col("ts_arch").isNull()), batch_id, versions)
         self.wh.write(f"arch_{name}", merged.where(F.col("ts_arch").isNotNull()), batch_id)
@@ -153,7 +144,7 @@ class JournalPipeline(LoadPipeline):
             loads.unpersist()
             return None
         old_registry = self.wh.current("idx_jid", REGISTRY_SCHEMA)
-        bases = {"idx_jid": self.base_count("idx_jid", REGISTRY_SCHEMA)}
+        bases = {"idx_jid": self.wh.size("idx_jid")}
         ops = {"idx_jid": "insert"}
         added = journal_registry(valid).join(old_registry.select("pub", "jour"), ["pub", "jour"], "left_anti")
         self.put_current("idx_jid", old_registry.unionByName(added), batch_id, versions)
@@ -168,7 +159,7 @@ class JournalPipeline(LoadPipeline):
         for metric in self.metrics:
             name = METRIC_TABLES[metric]
             part = merged.where(F.col("metric") == metric)
-            self.history_outputs(name, part, METRIC_SCHEMA, batch_id, versions, events, ops, bases)
+            self.history_outputs(name, part, batch_id, versions, events, ops, bases)
         audit = AU.sizes_after_loads(AU.union_all(events), loads, ops, bases).unionByName(
             AU.per_load_counts(applied, loads, "lz_journal_info", "overwrite")
         )
@@ -198,7 +189,7 @@ class ArticlePipeline(LoadPipeline):
         journals = self.journals if self.journals is not None else self.wh.current("idx_jid", REGISTRY_SCHEMA)
         journals = journals.select("pub", "jour").persist()
         old = self.wh.current("idx_aid", ARTICLE_SCHEMA)
-        base = self.base_count("idx_aid", ARTICLE_SCHEMA)
+        base = self.wh.size("idx_aid")
         registry, rejected = A.register_articles(fresh, journals, current=old)
         registry = registry.persist()
         self.wh.write("aref_rejects", rejected.unionByName(
@@ -255,7 +246,7 @@ class PaperPipeline(LoadPipeline):
         if "core" in self.parts:
             core_current = self.wh.current("ct_pap_info_core", CORE_SCHEMA).drop("ts_arch")
             core = P.partial_core_versions(classified, current=core_current).persist()
-            self.history_outputs("pap_info_core", core, CORE_SCHEMA, batch_id, versions, events, ops, bases)
+            self.history_outputs("pap_info_core", core, batch_id, versions, events, ops, bases)
             merged.append(core)
         for kind, name in MEMBER_TABLES.items():
             if kind not in self.parts:
@@ -263,7 +254,7 @@ class PaperPipeline(LoadPipeline):
             col = P.MEMBER_LISTS[kind][1]
             cur = self.wh.current(f"ct_{name}", member_schema(col)).drop("ts_arch")
             m = P.member_versions(fresh, registry, kind, current=cur).persist()
-            self.history_outputs(name, m, member_schema(col), batch_id, versions, events, ops, bases)
+            self.history_outputs(name, m, batch_id, versions, events, ops, bases)
             merged.append(m)
         audit = AU.sizes_after_loads(AU.union_all(events), loads, ops, bases).unionByName(
             AU.per_load_counts(fresh, loads, "lz_pap_info", "overwrite")
@@ -324,3 +315,21 @@ class RankAlertPipeline(LoadPipeline):
         self.put_current("lz_last_ranks", _newest(ranks, "load_ts"), batch_id, versions)
         ranks.unpersist()
         return newest
+
+
+class PartialCountPipeline(LoadPipeline):
+    """Counts within each micro-batch, stored side by side.
+
+    Sums, maxima and sets of keys merge, so readers combine the batches when they need
+    totals. The stream itself keeps no state, however many keys there are, and a
+    batch that is replayed was committed before and adds nothing.
+    """
+
+    in_order = False
+
+    def __init__(self, spark: SparkSession, root: str, name: str, keys: list, measures: list) -> None:
+        self.name, self.keys, self.measures = name, keys, measures
+        super().__init__(spark, root)
+
+    def apply(self, fresh, stale, batch_id, versions):
+        self.wh.write("partial_counts", fresh.groupBy(*self.keys).agg(*self.measures), batch_id)

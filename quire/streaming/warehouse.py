@@ -12,6 +12,9 @@ attempts:
   * append tables (``arch_*``, rejects, the audit log) are the union of the
     committed attempt of every committed batch.
 
+The rows of every output are counted while it is written, and the commit row keeps the
+size of each table, so no table is read again to learn how large it is.
+
 A micro-batch that fails before its commit and is retried writes a new
 attempt; the uncommitted one is never read. Each pipeline keeps its own
 commit log, so several pipelines can share one warehouse root.
@@ -22,13 +25,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 CURRENT_PREFIXES = ("ct_", "idx_", "lz_")
 COMMIT_SCHEMA = (
-    "batch_id long, attempt string, last_load timestamp_ntz, versions map<string,string>, source string, source_batch long"
+    "batch_id long, attempt string, last_load timestamp_ntz, versions map<string,string>, source string, source_batch long, "
+    "sizes map<string,long>"
 )
 
 
@@ -43,6 +47,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.pipeline = pipeline
         self.attempt = new_attempt()
+        self.written: dict[str, int] = {}
         self._last: dict | None = None
         self._known = False
 
@@ -62,6 +67,11 @@ class Warehouse:
     def begin(self) -> None:
         """Start a new batch attempt: its writes go to folders no one has used."""
         self.attempt = new_attempt()
+        self.written = {}
+
+    def size(self, table: str) -> int:
+        """Rows of a table after the last committed batch."""
+        return ((self.last_commit() or {}).get("sizes") or {}).get(table, 0)
 
     def commits(self) -> DataFrame | None:
         return self._read(self.folder(COMMITS))
@@ -98,18 +108,24 @@ class Warehouse:
     def write(self, table: str, df: DataFrame, batch_id: int) -> str:
         """Write a table's output of this attempt once; returns its version suffix."""
         version = self.version(batch_id)
-        df.write.mode("errorifexists").parquet(f"{self.folder(table)}/{version}")
+        counted = Observation()
+        observed = df.observe(counted, F.count(F.lit(1)).alias("rows"))
+        observed.write.mode("errorifexists").parquet(f"{self.folder(table)}/{version}")
+        self.written[table] = counted.get["rows"]
         return version
 
     def commit(
         self, batch_id: int, last_load, versions: dict[str, str], source: str | None = None, source_batch: int | None = None
     ) -> None:
         """Record the attempt as the applied batch; ``versions`` maps current tables to their folders."""
-        row = [(batch_id, self.attempt, last_load, versions, source, source_batch)]
+        sizes = dict((self.last_commit() or {}).get("sizes") or {})
+        for table, rows in self.written.items():
+            sizes[table] = rows if table.startswith(CURRENT_PREFIXES) else sizes.get(table, 0) + rows
+        row = [(batch_id, self.attempt, last_load, versions, source, source_batch, sizes)]
         df = self.spark.createDataFrame(row, COMMIT_SCHEMA)
         df.write.mode("errorifexists").parquet(f"{self.folder(COMMITS)}/commit={batch_id}-{self.attempt}")
         self._last = {"batch_id": batch_id, "attempt": self.attempt, "last_load": last_load,
-                      "versions": dict(versions)}
+                      "versions": dict(versions), "sizes": sizes}
         self._known = True
 
     def current(self, table: str, schema: str) -> DataFrame:

@@ -34,12 +34,12 @@ def test_article_and_paper_load_jobs(spark, sf01, root):
 
 def test_scrape_jobs_land_feed_loads(spark, sf01, root):
     rows = SJ.ranking_page_scrape(spark, sf01, root)
-    landed = spark.read.parquet(f"{root}/journal_feed")
+    landed = spark.read.parquet(f"{root}/journal_feed.parquet")
     assert landed.count() == rows.count() > 0
     assert set(landed.columns) == {"kuerzel", "rank", "journal", "publisher", "factor", "adj_citations",
                                    "n_articles", "n_citations", "load_ts"}
     links = SJ.listing_crawl(spark, sf01, root)
-    inbox = spark.read.parquet(f"{root}/article_inbox")
+    inbox = spark.read.parquet(f"{root}/article_inbox.parquet")
     assert inbox.count() == links.count() and inbox.select("ts_entry").distinct().count() == 1
     papers = SJ.paper_page_scrape(spark, sf01, root)
-    assert spark.read.parquet(f"{root}/paper_feed").count() == papers.count()
+    assert spark.read.parquet(f"{root}/paper_feed.parquet").count() == papers.count()

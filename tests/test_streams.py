@@ -1,3 +1,4 @@
+import datetime as dt
 import tempfile
 from collections import defaultdict
 
@@ -10,6 +11,7 @@ from quire.plans import articles as A
 from quire.plans import journals as J
 from quire.plans import papers as P
 from quire.streaming import jobs as S
+from quire.streaming import pipelines as PL
 
 
 def _rows(df):
@@ -100,8 +102,6 @@ def test_journal_stream_over_two_micro_batches(spark, sf01, root, tmp_path):
     from pyspark.sql import functions as F
 
     from quire.sources.feeds import stream_feed
-    from quire.streaming import pipelines as PL
-
     feed = spark.read.parquet(f"{sf01}/journal_feed.parquet")
     loads = sorted(r.load_ts for r in feed.select("load_ts").distinct().collect())
     middle = loads[len(loads) // 2]
@@ -120,8 +120,6 @@ def test_paper_stream_over_two_micro_batches(spark, sf01, root, tmp_path):
     from pyspark.sql import functions as F
 
     from quire.sources.feeds import stream_feed
-    from quire.streaming import pipelines as PL
-
     feed = spark.read.parquet(f"{sf01}/paper_feed.parquet")
     loads = sorted(r.load_ts for r in feed.select("load_ts").distinct().collect())
     middle = loads[len(loads) // 2]
@@ -144,8 +142,6 @@ def test_paper_stream_over_two_micro_batches(spark, sf01, root, tmp_path):
 
 def test_discovery_stream_keeps_late_runs(spark, sf01, root, tmp_path):
     from quire.sources.feeds import stream_feed
-    from quire.streaming import pipelines as PL
-
     inbox = spark.read.parquet(f"{sf01}/article_inbox.parquet")
     runs = sorted(r.ts_entry for r in inbox.select("ts_entry").distinct().collect())
     middle = runs[len(runs) // 2]
@@ -165,8 +161,6 @@ def test_discovery_stream_keeps_late_runs(spark, sf01, root, tmp_path):
 
 def test_stream_after_a_batch_load_and_after_a_lost_checkpoint(spark, sf01, root, tmp_path):
     from quire.sources.feeds import stream_feed
-    from quire.streaming import pipelines as PL
-
     feed = spark.read.parquet(f"{sf01}/journal_feed.parquet")
     loads = sorted(r.load_ts for r in feed.select("load_ts").distinct().collect())
     first, second = (F.lit(str(loads[len(loads) * i // 3])).cast("timestamp_ntz") for i in (1, 2))
@@ -184,11 +178,44 @@ def test_stream_after_a_batch_load_and_after_a_lost_checkpoint(spark, sf01, root
 
 
 def test_a_replayed_micro_batch_changes_nothing(spark, sf01, root):
-    from quire.streaming import pipelines as PL
-
     feed = spark.read.parquet(f"{sf01}/journal_feed.parquet")
     handler = PL.JournalPipeline(spark, root)
     handler(feed, 0)
     before = handler.wh.last_commit()
     PL.JournalPipeline(spark, root)(feed, 0)
     assert S.Warehouse(spark, root, "journal").last_commit()["attempt"] == before["attempt"]
+
+
+def test_partial_counts_survive_restarts_and_replays(spark, root, tmp_path):
+    """Made-up links in two files, read by two runs of one stream; then the second batch once more."""
+    links = "referrer string, referent string, load_ts timestamp_ntz"
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    feed = f"{tmp_path}/reference_edges.parquet"
+    spark.createDataFrame([("a", "x", t1), ("b", "x", t1), ("a", "x", t1)], links).write.parquet(feed)
+    first = {tuple(r) for r in S.running_citation_counts(spark, str(tmp_path), root).collect()}
+    assert first == {("x", 3, 2, t1)}
+    second = spark.createDataFrame([("a", "x", t2), ("c", "y", t2)], links)
+    second.write.mode("append").parquet(feed)
+    both = {("x", 4, 2, t2), ("y", 1, 1, t2)}
+    assert {tuple(r) for r in S.running_citation_counts(spark, str(tmp_path), root).collect()} == both
+    assert {tuple(r) for r in S.running_citation_counts(spark, str(tmp_path), root).collect()} == both
+    handler = PL.PartialCountPipeline(spark, root, "references", ["referent", "referrer"],
+                                      [F.count("*").alias("n"), F.max("load_ts").alias("last_seen")])
+    handler(second, 7)
+    sizes = handler.wh.size("partial_counts")
+    handler(second, 7)
+    assert handler.wh.size("partial_counts") == sizes == 6
+
+
+def test_sizes_are_those_of_the_written_tables(spark, sf01, root):
+    """Counted while writing, over a load in two batches."""
+    feed = spark.read.parquet(f"{sf01}/journal_feed.parquet")
+    middle = feed.agg(F.percentile_approx(F.unix_micros(F.col("load_ts").cast("timestamp")), 0.5)).first()[0]
+    early = F.unix_micros(F.col("load_ts").cast("timestamp")) <= middle
+    handler = PL.JournalPipeline(spark, root)
+    for part in (feed.where(early), feed.where(~early)):
+        handler(part, handler.wh.next_batch_id())
+    for table, owner in S.WAREHOUSE_TABLES:
+        if owner == "journal":
+            schema = PL.REGISTRY_SCHEMA if table == "idx_jid" else PL.METRIC_SCHEMA
+            assert handler.wh.size(table) == handler.wh.table(table, schema).count() > 0
