@@ -110,3 +110,17 @@ def test_short_texts_are_found_unchanged(spark):
     docs += [(20, " ".join(items[4][1].split()[:4]), ""), (21, "one w6x0 w6x1 w6x2 other w6x3 w6x4 w6x5", "")]
     got = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
     assert sorted((r.doc_id, r.item_id, r.start, r.overlap) for r in got) == [(n, n, 1, 1.0) for n in range(1, 13)]
+
+
+def test_long_benchmark_texts(spark):
+    """Their whole words would not fit beside every seed."""
+    rng = random.Random(11)
+    word = lambda: f"w{rng.randrange(100_000)}"
+    items = [(i, " ".join(word() for _ in range(5000)), "") for i in range(40)]
+    changed = [w if k % 9 else "new" for k, w in enumerate(items[3][1].split())]
+    docs = [(1, "start " + items[7][1] + " end", ""), (2, " ".join(changed), ""), (3, " ".join(items[5][1].split()[700:760]), ""),
+            (4, " ".join(word() for _ in range(20_000)), "")]
+    got = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(r.doc_id, r.item_id, r.start, round(r.overlap, 4)) for r in got} == {
+        (1, 7, 1, 1.0), (2, 3, 0, round(sum(k % 9 > 0 for k in range(5000)) / 5000, 4)), (3, 5, -700, 0.012),
+    }
