@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from quire.llm.tables import stored
 
@@ -42,6 +44,17 @@ def test_texts_stay_when_no_language_is_given(spark, sf001):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
 
 
+def test_columns_of_any_name_pass_through(spark, tmp_path, sf001):
+    names = ["key", "copies", "copy", "lang_pred", "ambiguous", "taken_id", "score", "others", "kept", "a b.c", "row", "n"]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(60)
+    docs.select("*", *(F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names)).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{sf001}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    assert out.columns == [*docs.columns, *names, "copy_of_mix"]
+    rows = out.collect()
+    assert rows and all(r[n] == f"{n} {r.doc_id}" for r in rows for n in names)
+
+
 def test_empty_documents(spark, sf001):
     assert kept_by_stage(spark, spark.createDataFrame([], SCHEMA), sf001) == [[]] * 5
 

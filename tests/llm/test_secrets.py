@@ -32,7 +32,7 @@ def models(spark):
 def test_patterns_match_a_plain_scan(spark):
     rng = random.Random(2)
     parts = ["token=", "Secret: '", "API_KEY = \"", "apikey:", "AKIA", "AKIAAKIA", "abcdef0123456789", "0a1b", "é", "😀", " ", "\n", "XYZ0123456789ABCDEF", "password", "=", ":", "g", "-._"]
-    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(25))) for _ in range(800)] + [None, "", "token=" * 3000]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(25))) for _ in range(800)] + [None, "", "token=" * 3000, "0123456789abcdef " * 3000]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     ratios, _ = models(spark)
     for r in find_secrets(frame, ratios).collect():
@@ -48,6 +48,39 @@ def test_models_tell_keys_from_identifiers(spark):
     assert hits >= 95 and got[100] == got[101] == []
 
 
+def brute_span(run, ratios):
+    """The best stretch of a run, by trying all of them; the whole run if that is half of it."""
+    best, start, end = max(
+        (sum(ratios[128 * ord(x) + ord(y)] for x, y in zip(run[a : b - 1], run[a + 1 : b], strict=True)), a, b)
+        for a in range(len(run)) for b in range(a + 1, len(run) + 1)
+    )
+    if best < 12 or end - start < 12:
+        return None
+    return (0, len(run)) if 2 * (end - start) >= len(run) else (start, end)
+
+
+def test_added_spans_are_the_best_stretches(spark):
+    ratios, key = models(spark)
+    rng = random.Random(5)
+    parts = ["readable", "Name", "config", "_", "item", "List"]
+    runs = ["".join(key(rng.randrange(8, 20)) if rng.random() < 0.3 else rng.choice(parts) for _ in range(5)) for _ in range(150)]
+    runs = [r for r in runs if len(r) >= 12]
+    rows = find_secrets(spark.createDataFrame([(i, f"é {r} .") for i, r in enumerate(runs)], "doc_id long, text string"), ratios).collect()
+    got = {r.doc_id: [(s.start - 2, s.end - 2) for s in r.added] for r in rows if not r.found}
+    want = {i: [span] if (span := brute_span(runs[i], ratios)) else [] for i in got}
+    # Stretches with equal sums may differ.
+    assert sum(got[i] == want[i] for i in got) >= 0.97 * len(got)
+    assert 20 <= sum(map(bool, want.values())) < len(want) - 20
+
+
+def test_readable_text_beside_a_key(spark):
+    ratios, key = models(spark)
+    keys = [key(32) for _ in range(100)]
+    texts = [f"configuration/handler/readable/{k}" for k in keys] + ["configuration/handler/readable/itemList"]
+    got = {r.doc_id: r.added for r in find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ratios).collect()}
+    assert sum(bool(got[i]) for i in range(100)) >= 90 and got[100] == []
+
+
 def test_all_documents(spark, odd):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
     rows = document_secrets(spark, odd).collect()
