@@ -13,11 +13,13 @@ one task, and a lost task starts again at its file.
 from __future__ import annotations
 
 import hashlib
+import re
+import sys
 from base64 import b32encode
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.tables import read_table
@@ -98,60 +100,112 @@ def write_warc(records: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z"
     lines.select(F.col("value").cast("string")).write.option("lineSep", "\r\n").option("compression", "gzip").text(path)
 
 
-def _number(identity: bytes) -> int | None:
-    text = identity.rpartition(b":")[2].rstrip(b">")
-    return None if text == b"None" else int(text)
-
-
-def _headers(lines: Iterator[bytes]) -> dict[bytes, bytes]:
-    headers = {}
-    for line in iter(lambda: next(lines), b""):
-        name, _, value = line.partition(b":")
-        headers[name.lower()] = value.strip()
-    return headers
-
-
-def _parse(lines: Iterator[bytes], with_data: bool) -> Iterator[tuple]:
-    for line in lines:
-        if not line:
-            continue
-        if not line.startswith(b"WARC/"):
-            raise ValueError(f"expected the start of a record, found {line[:40]!r}")
-        headers, http = _headers(lines), _headers(lines)
-        refers_to = headers.get(b"warc-refers-to")
-        known = (
-            _number(headers[b"warc-record-id"]), headers[b"warc-type"].decode(),
-            None if refers_to is None else _number(refers_to),
-        )
-        if b"chunked" not in http.get(b"transfer-encoding", b""):
-            digest = headers[b"warc-payload-digest"].rpartition(b":")[2].decode()
-            yield *known, 0, int(http[b"content-length"]), digest, True, None
+class _Bytes:
+    """The bytes of an archive that was cut into lines at CR LF, of which ``left`` may be read."""
+
+    def __init__(self, lines: Iterator[bytes]):
+        self.lines, self.piece, self.at, self.left = lines, b"", 0, 0
+
+    def more(self) -> bool:
+        """Whether any byte follows."""
+        while self.at == len(self.piece):
+            line = next(self.lines, None)
+            if line is None:
+                return False
+            self.piece, self.at = line + b"\r\n", 0
+        return True
+
+    def some(self, most: int) -> bytes:
+        """The next bytes, at most ``most``; none only where nothing is left."""
+        most = min(most, self.left)
+        if most and not self.more():
+            raise ValueError(f"the archive ends {self.left} bytes before its last record does")
+        part = self.piece[self.at : self.at + most]
+        self.at += len(part)
+        self.left -= len(part)
+        return part
+
+    def take(self, size: int) -> bytes:
+        """The next ``size`` bytes, or all that are left."""
+        parts, size = [], min(size, self.left)
+        while size:
+            parts.append(self.some(size))
+            size -= len(parts[-1])
+        return parts[0] if len(parts) == 1 else b"".join(parts)
+
+    def line(self) -> bytes:
+        """The next line with its line end, a bare LF or CR LF."""
+        return self.some(self.piece.index(b"\n", self.at) + 1 - self.at) if self.left and self.more() else b""
+
+    def headers(self) -> dict[bytes, bytes]:
+        found = {}
+        while (line := self.line()).strip():
+            name, _, value = line.partition(b":")
+            found[name.strip().lower()] = value.strip()
+        return found
+
+
+def _payload(block: _Bytes, chunked: bool, most: int) -> Iterator[bytes]:
+    """The rest of ``block`` without its transfer encoding, in parts of at most ``most`` bytes."""
+    while chunked and block.left:
+        line = block.line()
+        size = re.fullmatch(rb"([0-9A-Fa-f]+)[ \t]*(;.*)?\r?\n", line)
+        if not size:  # some crawlers decode a body and keep the header
+            yield line
+            break
+        size = int(size[1], 16)
+        if not size:
+            return
+        while size:
+            part = block.take(min(size, most))
+            if not part:
+                return
+            yield part
+            size -= len(part)
+        block.line()
+    while block.left:
+        yield block.take(most)
+
+
+def _parse(lines: Iterator[bytes], with_data: bool, verify: bool, most: int = 1 << 16) -> Iterator[tuple]:
+    source = _Bytes(lines)
+    while source.more():
+        source.left = sys.maxsize
+        first = source.line()
+        if not first.strip():
             continue
-        sha1, number, total = hashlib.sha1(), 0, 0
-        size = int(next(lines), 16)
-        while True:
-            data, left = [], size
-            while left > 0 or not data and size:  # a chunk may hold line ends of its own
-                part = next(lines)
-                if data:
-                    part = b"\r\n" + part
-                data.append(part)
-                left -= len(part)
-            for part in data:
+        if not first.startswith(b"WARC/"):
+            raise ValueError(f"expected the start of a record, found {first[:40]!r}")
+        headers = source.headers()
+        source.left = int(headers[b"content-length"])
+        http = source.headers() if headers.get(b"content-type", b"").startswith(b"application/http") else {}
+        kind = headers[b"warc-type"].decode()
+        names = (headers.get(name) for name in (b"warc-record-id", b"warc-refers-to", b"warc-target-uri"))
+        record_id, refers_to, url = (None if n is None else n.strip(b"<>").decode(errors="replace") for n in names)
+        known = record_id, kind, refers_to, url
+        algorithm, _, stated = headers.get(b"warc-payload-digest", b"").decode().partition(":")
+        if kind == "revisit":
+            length = http.get(b"content-length", b"")
+            yield *known, 0, int(length) if length.isdigit() else None, stated or None, True, None
+        else:
+            sha1, total, number = hashlib.sha1(), 0, 0
+            parts = _payload(source, b"chunked" in http.get(b"transfer-encoding", b"").lower(), most)
+            part = next(parts, b"")
+            while part is not None:
+                after = next(parts, None)
                 sha1.update(part)
-            total += size
-            after = int(next(lines), 16) if size else 0
-            yield *known, number, total, _digest(sha1), not after, b"".join(data) if with_data else None
-            if not after:
-                break
-            size, number = after, number + 1
-        if _digest(sha1) != headers[b"warc-payload-digest"].rpartition(b":")[2].decode():
-            raise ValueError(f"payload of record {known[0]} does not match its digest")
+                total += len(part)
+                yield *known, number, total, _digest(sha1), after is None, part if with_data else None
+                part, number = after, number + 1
+            if verify and algorithm.lower() == "sha1" and stated != _digest(sha1):
+                raise ValueError(f"payload of record {record_id} does not match its digest")
+        while source.left:
+            source.some(source.left)
 
 
-def _read(batches: Iterator[pa.RecordBatch], with_data: bool) -> Iterator[pa.RecordBatch]:
-    names = ["record_id", "record_type", "refers_to", "chunk_no", "payload_bytes", "payload_digest", "is_last", "data"]
-    types = [pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.bool_(), pa.binary()]
+def _read(batches: Iterator[pa.RecordBatch], with_data: bool, verify: bool) -> Iterator[pa.RecordBatch]:
+    names = ["record_id", "record_type", "refers_to", "url", "chunk_no", "payload_bytes", "payload_digest", "is_last", "data"]
+    types = [pa.string(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.int64(), pa.string(), pa.bool_(), pa.binary()]
 
     def lines() -> Iterator[bytes]:
         for batch in batches:
@@ -159,7 +213,7 @@ def _read(batches: Iterator[pa.RecordBatch], with_data: bool) -> Iterator[pa.Rec
                 yield value.as_py()
 
     rows, held = [], 0
-    for row in _parse(lines(), with_data):
+    for row in _parse(lines(), with_data, verify):
         rows.append(row)
         held += 100 + len(row[-1] or b"")
         if held > 1 << 20:
@@ -169,24 +223,36 @@ def _read(batches: Iterator[pa.RecordBatch], with_data: bool) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
 
-def read_warc(spark: SparkSession, path: str, with_data: bool = True) -> DataFrame:
-    """The archives below ``path`` as rows of payload chunks.
+def read_warc(spark: SparkSession, path: str, with_data: bool = True, verify: bool = True) -> DataFrame:
+    """The archives below ``path``, of this library or any other, as rows of payload chunks.
 
-    Columns: ``record_id, record_type`` (response or revisit), ``refers_to,
-    chunk_no`` (from 0), ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) of
-    the payload up to this chunk, ``is_last`` and ``data`` (null unless
-    ``with_data``). An empty payload has one empty chunk; a revisit has one row
-    that describes the payload it refers to. Payloads are checked against the
-    digests in the archive.
+    Columns: ``record_id`` (as in the archive, without angle brackets), ``record_type``
+    (response, revisit, request, warcinfo and so on), ``refers_to`` (a ``record_id``),
+    ``url, chunk_no`` (from 0), ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) of
+    the payload up to this chunk, ``is_last`` and ``data`` (null unless ``with_data``).
+
+    The payload is the body of an HTTP message, with chunked transfer encoding undone,
+    and the whole block of any other record. An empty payload has one empty chunk; a
+    revisit has one row that describes the payload it refers to, as far as the archive
+    tells. With ``verify``, a payload that does not match its SHA-1 digest in the archive
+    is an error; some crawlers digest other bytes than the payload.
+
+    Archives must be compressed with gzip, as one stream or one member per record:
+    Spark would cut large plain files into parts that start within a record.
     """
     lines = spark.read.option("lineSep", "\r\n").text(path).select(F.col("value").cast("binary").alias("value"))
     return lines.mapInArrow(
-        lambda batches: _read(batches, with_data),
-        "record_id long, record_type string, refers_to long, chunk_no int, payload_bytes long, "
+        lambda batches: _read(batches, with_data, verify),
+        "record_id string, record_type string, refers_to string, url string, chunk_no int, payload_bytes long, "
         "payload_digest string, is_last boolean, data binary",
     )
 
 
+def record_number(identifier: str) -> Column:
+    """The ``record_id`` that ``write_warc`` was given, from the identifier it wrote."""
+    return F.substring_index(identifier, ":", -1).try_cast("long")
+
+
 def with_revisits(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     """``records`` (``record_id, url, payload`` binary) with ``refers_to``.
 
@@ -211,5 +277,6 @@ def page_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_folder(spark, "warc")
     write_warc(with_revisits(pages), path)
     return read_warc(spark, path, with_data=False).where("is_last").select(
-        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+        record_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        record_number("refers_to").alias("refers_to"),
     )
