@@ -4,6 +4,7 @@ Every language gets a codeword. For each bit of the code one binary classifier
 over byte trigrams tells the languages with a 1 there from those with a 0. A text
 is decoded to the codeword with the least logistic loss over all bits, so a few
 wrong bits do no harm, and texts between two codewords are flagged as ambiguous.
+Texts far from every codeword are flagged as foreign: none of the languages is theirs.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from quire.llm.words import summed, text_bytes
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
 
+#: A foreign text's trigrams are on average less than twice as likely with its best codeword
+#: as against it. Texts with fewer trigrams than the second number are too short to tell.
+FOREIGN_SUPPORT, FOREIGN_TRIGRAMS = np.log(2), 32
+
 
 class LanguageModel(NamedTuple):
     languages: list[str]
@@ -123,6 +128,10 @@ def _decode(batches: Iterator[pa.RecordBatch], model: LanguageModel, keep_text:
         known = lettered.to_numpy(zero_copy_only=False) & bool(model.languages)
         best = np.full(batch.num_rows, len(model.languages))
         score = np.zeros(batch.num_rows)
+        foreign = np.zeros(batch.num_rows, dtype=bool)
+        if len(model.weights):
+            support = (bits * model.codes[loss.argmin(axis=1)]).mean(axis=1) * (1 / seen + 1 / 32)
+            foreign = known & (seen >= FOREIGN_TRIGRAMS) & (support < FOREIGN_SUPPORT)
         if model.languages:
             weight = np.exp(-4 * (loss - loss.min(axis=1, keepdims=True)))
             best = np.where(known, loss.argmin(axis=1), best)
@@ -131,9 +140,9 @@ def _decode(batches: Iterator[pa.RecordBatch], model: LanguageModel, keep_text:
         yield pa.RecordBatch.from_arrays(
             [
                 *(batch.column(name) for name in returned), names.take(pa.array(best)), pa.array(score),
-                pa.array(known & (score < 0.6)),
+                pa.array(known & (score < 0.6)), pa.array(foreign),
             ],
-            names=[*returned, "lang_pred", "score", "ambiguous"],
+            names=[*returned, "lang_pred", "score", "ambiguous", "foreign"],
         )
 
 
@@ -141,12 +150,13 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep_text: bool = F
     """Predict the language of every whole ``text`` of ``docs`` from the text alone.
 
     Returns the other columns of ``docs``, and the text too if ``keep_text`` (none may
-    be named like the new ones), with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` (two codewords
-    are nearly as close). A null text, or one without a letter, is ``und`` with
+    be named like the new ones), with ``lang_pred``, ``score`` (0 to 1), ``ambiguous`` (two codewords
+    are nearly as close) and ``foreign`` (no codeword is close; never with fewer than two
+    languages to learn from). A null text, or one without a letter, is ``und`` with
     score 0, as is everything if nothing was learned.
     """
     others = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if keep_text or f.name != "text"]
-    schema = ", ".join([*others, "lang_pred string", "score double", "ambiguous boolean"])
+    schema = ", ".join([*others, "lang_pred string", "score double", "ambiguous boolean", "foreign boolean"])
     return docs.mapInArrow(lambda batches: _decode(batches, model, keep_text), schema)
 
 

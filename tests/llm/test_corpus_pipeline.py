@@ -38,6 +38,15 @@ def test_each_stage_drops_its_own_cases(spark, sf001):
     assert leaks == mix == [*range(1, 10), 30, 40]
 
 
+def test_foreign_texts_go(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select(*SCHEMA.replace(" long", "").replace(" string", "").split(", "))
+    # Made-up text in a language that no label names.
+    added = spark.createDataFrame([(-1, "Это текст о погоде и о жизни в деревне. " * 4, None, "s", 1)], SCHEMA)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs.unionByName(added), sf01)
+    assert kept.where("doc_id = -1").count() == 0
+    assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count()
+
+
 def test_texts_stay_when_no_language_is_given(spark, sf001):
     rows = [(1, "some words", None, "s", 1), (2, "12 34 !", None, "s", 1), (3, None, None, "s", 1), (4, "слова", None, "s", 1)]
     kept = corpus_pipeline.keep_identified_languages(spark, spark.createDataFrame(rows, SCHEMA), sf001)

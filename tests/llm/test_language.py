@@ -24,6 +24,19 @@ def test_unseen_texts_and_odd_rows(spark):
     assert [r.text for r in mixed] == [half, long] and mixed[1].lang_pred == "zz"
 
 
+def test_foreign_texts_are_flagged(spark, sf01):
+    model = train_language_model(spark.read.parquet(f"{sf01}/documents.parquet").where("doc_id % 2 = 0"))
+    rng = random.Random(4)
+    # Made-up texts: languages that no label names, random letters, and words too few to tell.
+    foreign = ["Это текст о погоде и о жизни в деревне. " * 4, "ελληνικό κείμενο για τον καιρό " * 4, "这是一个中文文本" * 9]
+    foreign += [" ".join("".join(rng.choices("abcdefghijkl", k=6)) for _ in range(80))]
+    rows = [(t, True) for t in foreign] + [(t, False) for t in ("ok", "xqzj", "", None, "12 34")]
+    got = identify_language(spark.createDataFrame(rows, "text string, want boolean"), model).collect()
+    assert all(r.foreign == r.want for r in got)
+    rest = spark.read.parquet(f"{sf01}/documents.parquet").where("doc_id % 2 = 1")
+    assert identify_language(rest.select("text"), model).where("foreign").count() == 0
+
+
 def test_few_or_no_languages(spark):
     for rows, want in (([], "und"), ([("some text", "en")], "en")):
         model = train_language_model(spark.createDataFrame(rows, "text string, lang string"))
