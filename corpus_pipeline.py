@@ -52,11 +52,11 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 @_sealed
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language: those without any letter go."""
+    """Documents in one of the languages that the labels name: foreign texts and those without any letter go."""
     model = train_language_model(docs)
     found = identify_language(docs, model, keep_text=True)
     # Without any label no language is learned, and all texts are undetermined.
-    in_language = F.col("lang_pred") != UNDETERMINED if model.languages else F.col("text").rlike(r"\p{L}")
+    in_language = (F.col("lang_pred") != UNDETERMINED) & ~F.col("foreign") if model.languages else F.col("text").rlike(r"\p{L}")
     return found.where(in_language).select(*docs.columns)
 
 
