@@ -43,50 +43,23 @@ def word_tokens(texts: pd.Series) -> pd.Series:
     return texts.map(_nfkc_words)
 
 
-# Odd 64-bit multipliers and offsets of the MinHash permutations, drawn once
-# from a fixed seed so every executor and every run uses the same family.
-_MAX_HASHES = 256
-_RNG = np.random.default_rng(20240101)
-_MULT = (_RNG.integers(1, 2**63 - 1, size=_MAX_HASHES, dtype=np.int64).astype(np.uint64) * np.uint64(2)) + np.uint64(1)
-_ADD = _RNG.integers(0, 2**63 - 1, size=_MAX_HASHES, dtype=np.int64).astype(np.uint64)
+def shingle_set(size: int = 3):
+    """Pandas UDF: the set of a text's word shingles as 64-bit hashes, and a digest of that set.
 
-
-def _shingles(words: list[str], size: int) -> np.ndarray:
-    grams = {" ".join(words[i:i + size]) for i in range(len(words) - size + 1)}
-    return np.fromiter((xxhash.xxh64_intdigest(g) for g in grams), dtype=np.uint64, count=len(grams))
-
-
-def shingle_signature(bands: int, rows: int, size: int = 3):
-    """Pandas UDF: a text's word-shingle hashes and its MinHash band keys.
-
-    Words are NFKC, lower-cased runs of letters and digits; shingles are runs
-    of ``size`` words, hashed to 64 bits. The signature has ``bands * rows``
-    MinHashes (multiply-add permutations over 64-bit words, vectorised with
-    numpy); each band of ``rows`` values is hashed into one bucket key. Texts
-    with fewer than ``size`` words get NULL.
+    Words are NFKC, lower-cased runs of letters and digits; shingles are runs of
+    ``size`` words. Texts with fewer than ``size`` words get NULL.
     """
-    n = bands * rows
-    if n > _MAX_HASHES:
-        raise ValueError(f"at most {_MAX_HASHES} hashes")
-    mult, add = _MULT[:n, None], _ADD[:n, None]
-    schema = "shingles array<bigint>, bands array<bigint>"
 
     def one(text):
-        words = _nfkc_words(text) if text is not None else None
-        if not words or len(words) < size:
-            return None
-        sh = _shingles(words, size)
-        with np.errstate(over="ignore"):
-            sig = (sh[None, :] * mult + add).min(axis=1)
-        keys = [xxhash.xxh64_intdigest(sig[b * rows:(b + 1) * rows].tobytes()) for b in range(bands)]
-        return {"shingles": sh.view(np.int64).tolist(), "bands": np.array(keys, dtype=np.uint64).view(np.int64).tolist()}
-
-    @F.pandas_udf(schema)
-    def signature(texts: pd.Series) -> pd.DataFrame:
-        out = [one(t) for t in texts]
-        return pd.DataFrame({
-            "shingles": [o["shingles"] if o else None for o in out],
-            "bands": [o["bands"] if o else None for o in out],
-        })
-
-    return signature
+        words = _nfkc_words(text) or []
+        if len(words) < size:
+            return None, None
+        grams = {" ".join(words[i:i + size]) for i in range(len(words) - size + 1)}
+        hashes = np.unique(np.fromiter((xxhash.xxh64_intdigest(g) for g in grams), dtype=np.uint64, count=len(grams)))
+        return hashes.view(np.int64), xxhash.xxh128_hexdigest(hashes.tobytes())
+
+    @F.pandas_udf("shingles array<bigint>, digest string")
+    def shingled(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([one(t) for t in texts], columns=["shingles", "digest"])
+
+    return shingled

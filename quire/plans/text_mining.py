@@ -1,9 +1,9 @@
 """Text jobs over current paper metadata: near-duplicate abstracts, a subject
 code classifier, topic clusters and author-name disambiguation.
 
-Tokenising uses one small Arrow-batched helper (Unicode normalisation); the
-rest (shingling, MinHash, banding, model counts, scoring, components) are
-JVM-side expressions, joins and aggregations.
+Tokenising and shingling use small Arrow-batched helpers (Unicode normalisation);
+the rest (model counts, scoring, components) are JVM-side expressions, joins and
+aggregations.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.functions.text import shingle_signature, word_tokens
+from quire.functions.text import shingle_set, word_tokens
 from quire.operators.graph import connected_components
 from quire.operators.history import current_rows
 from quire.plans import papers as P
@@ -25,35 +25,43 @@ from quire.session import cut_lineage
 # ---------------------------------------------------------------- near duplicates
 
 
-def similar_pairs(
-    docs: DataFrame, key: str, text: str, bands: int = 20, rows: int = 5, min_similarity: float = 0.8
-) -> DataFrame:
-    """Pairs of documents whose 3-word shingle sets have Jaccard >= ``min_similarity``.
+def similar_pairs(docs: DataFrame, key: str, text: str, min_similarity: float = 0.8) -> DataFrame:
+    """All pairs of documents whose 3-word shingle sets have Jaccard >= ``min_similarity``.
 
-    Locality-sensitive hashing: each text gets ``bands * rows`` MinHashes cut
-    into bands; documents sharing a band bucket become candidates (one
-    equi-join on band and bucket), and every candidate's Jaccard is then
-    computed exactly from the shingle sets. With 20 bands of 5, a pair at
-    Jaccard 0.9 is a candidate with probability above 1 - 1e-7, while the
-    exact check removes every pair under the threshold. Texts with fewer than
-    three words have no shingles and are skipped.
+    Equal sets are merged first, so copies are compared once and expanded into pairs
+    only in the result. Two sets of that similarity share at least that part of the
+    larger one. So with shingles in one order, here from rare to common, they meet in
+    the few first ones of each: those are joined, and no pair is lost. Similarities
+    are then computed from the whole sets. Texts with fewer than three words have no
+    shingles and are skipped.
     """
-    signature = shingle_signature(bands, rows)
-    signed = docs.select(F.col(key).alias("k"), signature(F.col(text)).alias("_s")).where(
-        F.col("_s").isNotNull()
-    ).select("k", F.col("_s.shingles").alias("sh"), F.col("_s.bands").alias("_b"))
-    signed = cut_lineage(signed)
-    buckets = signed.select("k", F.posexplode("_b").alias("band", "bucket"))
-    a = buckets.select(F.col("k").alias("key_a"), "band", "bucket")
-    b = buckets.select(F.col("k").alias("key_b"), "band", "bucket")
-    candidates = a.join(b, ["band", "bucket"]).where(F.col("key_a") < F.col("key_b")).select("key_a", "key_b").distinct()
-    sa = signed.select(F.col("k").alias("key_a"), F.col("sh").alias("sh_a"))
-    sb = signed.select(F.col("k").alias("key_b"), F.col("sh").alias("sh_b"))
-    scored = candidates.join(sa, "key_a").join(sb, "key_b").select(
-        "key_a", "key_b",
-        (F.size(F.array_intersect("sh_a", "sh_b")) / F.size(F.array_union("sh_a", "sh_b"))).alias("similarity"),
+    signed = cut_lineage(
+        docs.select(F.col(key).alias("k"), shingle_set()(F.col(text)).alias("_s")).select("k", "_s.*").where("digest is not null")
+    )
+    sets = signed.groupBy("digest").agg(F.first("shingles").alias("shingles"), F.count("*").alias("copies"))
+    shingles = sets.select("digest", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
+    rare_first = Window.partitionBy("digest").orderBy("holders", "shingle")
+    needed = F.ceil(F.col("n") * min_similarity - 1e-9)
+    first = cut_lineage(
+        shingles.join(holders, "shingle").withColumn("place", F.row_number().over(rare_first))
+        .where((F.col("place") <= F.col("n") - needed + 1) & (F.col("holders") > 1)).select("digest", "n", "shingle")
+    )
+    a, b = (first.withColumnsRenamed({"digest": f"digest_{x}", "n": f"n_{x}"}) for x in "ab")
+    fitting = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * min_similarity - 1e-9
+    candidates = a.join(b, "shingle").where((F.col("digest_a") < F.col("digest_b")) & fitting).select("digest_a", "digest_b").distinct()
+    for x in "ab":
+        candidates = candidates.join(sets.select(F.col("digest").alias(f"digest_{x}"), F.col("shingles").alias(f"shingles_{x}")), f"digest_{x}")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    similarity = common / (F.size("shingles_a") + F.size("shingles_b") - common)
+    alike = candidates.select("digest_a", "digest_b", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+    copies = sets.where("copies > 1").select(F.col("digest").alias("digest_a"), F.col("digest").alias("digest_b"), F.lit(1.0).alias("similarity"))
+    pairs = alike.unionByName(copies)
+    for x in "ab":
+        pairs = pairs.join(signed.select(F.col("digest").alias(f"digest_{x}"), F.col("k").alias(f"k_{x}")), f"digest_{x}")
+    return pairs.where((F.col("digest_a") != F.col("digest_b")) | (F.col("k_a") < F.col("k_b"))).select(
+        F.least("k_a", "k_b").alias("key_a"), F.greatest("k_a", "k_b").alias("key_b"), "similarity"
     )
-    return scored.where(F.col("similarity") >= min_similarity)
 
 
 def near_duplicate_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,6 +68,28 @@ def test_letter_model_learns_signal_words(spark):
     assert f1 > 0.9
 
 
+def test_similar_pairs_equal_brute_force(spark):
+    # Made-up texts: families of copies and edits at every similarity, many right at the threshold.
+    rng = random.Random(8)
+    texts = []
+    for _ in range(15):
+        base = [f"w{rng.randrange(400)}" for _ in range(rng.choice((3, 7, 20, 60)))]
+        for _ in range(10):
+            copy = list(base)
+            for _ in range(rng.randrange(3)):
+                copy[rng.choice((0, -1, rng.randrange(len(copy))))] = f"w{rng.randrange(400)}"
+            texts.append(" ".join(copy))
+    docs = [(f"{i:03d}", t) for i, t in enumerate([*texts, *texts[:20], "", None, "two words"])]
+    sets = {k: s for k, t in docs if (s := _shingles(t or ""))}
+    want = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if j >= 0.8:
+            want[a, b] = j
+    rows = T.similar_pairs(spark.createDataFrame(docs, "k string, t string"), "k", "t").collect()
+    assert len(rows) == len(want) > 100 and {(r.key_a, r.key_b): r.similarity for r in rows} == want
+
+
 def test_classifier_outputs_sorted_nonempty_predictions(spark, sf01):
     rows = T.subject_code_classifier(spark, sf01).collect()
     assert rows and all(r.aid[0] in "ef" for r in rows)
