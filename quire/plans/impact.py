@@ -11,6 +11,15 @@ from quire.plans import articles as A
 from quire.plans import citations as C
 from quire.plans import journals as J
 from quire.plans import papers as P
+from quire.session import cut_lineage
+from quire.sources.feeds import PAPER_FEED, read_feed
+
+
+def cited_papers(registry: DataFrame, graph: DataFrame) -> DataFrame:
+    """``aid, n``: the different items that cite any path registered for a paper, where there are any."""
+    # Each pair is one row, so a paper with a tenth of all links is counted by many tasks.
+    citing = graph.join(registry.select("aid", F.col("aref").alias("referent")), "referent")
+    return citing.select("aid", "referrer").distinct().groupBy("aid").agg(F.count("*").alias("n"))
 
 
 def citation_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,9 +28,7 @@ def citation_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
     A paper's citations are the different items that cite any path registered for it.
     """
     registry = A.article_registry(spark, tables_dir)
-    # Each pair is one row, so a paper with a tenth of all links is counted by many tasks.
-    citing = C.graph(spark, tables_dir).join(registry.select("aid", F.col("aref").alias("referent")), "referent")
-    cited = citing.select("aid", "referrer").distinct().groupBy("aid").agg(F.count("*").alias("n"))
+    cited = cited_papers(registry, C.graph(spark, tables_dir))
     papers = registry.select("aid", F.concat("pub", F.lit("/"), "jour").alias("journal")).distinct()
     papers = papers.join(cited, "aid", "left").select("aid", "journal", F.coalesce("n", F.lit(0)).alias("n"))
     authors = current_rows(P.paper_author_sync(spark, tables_dir)).where("author <> ''").select("aid", "author").distinct()
@@ -48,6 +55,35 @@ def own_journal_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def normalised_citations(papers: DataFrame, fields: DataFrame) -> DataFrame:
+    """Citations of ``papers`` (``aid, year, n_citations``) against the average of their fields and year.
+
+    ``fields`` has the distinct ``aid, field``. ``expected`` is the average, over the paper's
+    fields, of the mean citations of all papers of that field and year. Papers without a
+    year or a field are left out; ``score`` is NULL where nothing was expected.
+    """
+    placed = papers.where("year is not null").join(fields, "aid")
+    means = placed.groupBy("year", "field").agg(F.avg("n_citations").alias("mean"))
+    # A field and year is one row of few here, so the largest field is no hot key of the join.
+    return placed.join(means, ["year", "field"]).groupBy("aid", "year", "n_citations").agg(F.avg("mean").alias("expected")).select(
+        "aid", "year", "n_citations", "expected",
+        F.when(F.col("expected") > 0, F.col("n_citations") / F.col("expected")).alias("score"),
+    )
+
+
+def field_normalised_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Citations of every current paper against those of papers of the same subject letters and year."""
+    registry = cut_lineage(A.article_registry(spark, tables_dir))
+    feed = read_feed(spark, tables_dir, PAPER_FEED)
+    cited = cited_papers(registry, C.graph(spark, tables_dir))
+    papers = current_rows(P.core_versions(feed, registry)).join(cited, "aid", "left").select(
+        "aid", "year", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_citations")
+    )
+    codes = current_rows(P.member_versions(feed, registry, "subject_codes")).where(F.col("jel_code").rlike(r"\A[A-Za-z][0-9]{2}\z"))
+    fields = codes.select("aid", F.upper(F.substring("jel_code", 1, 1)).alias("field")).distinct()
+    return normalised_citations(papers, fields)
+
+
 # Reference SQL (DuckDB dialect): citations per article of every registered journal, ranked.
 # The published rank and factor are those of the journal's row in the last valid load.
 OWN_JOURNAL_RANKING_SQL = r"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import shingle_set, word_tokens
 from quire.operators.graph import connected_components
 from quire.operators.history import current_rows
+from quire.operators.set_similarity import similar_sets
 from quire.plans import papers as P
 from quire.session import cut_lineage
 
@@ -29,32 +30,13 @@ def similar_pairs(docs: DataFrame, key: str, text: str, min_similarity: float =
     """All pairs of documents whose 3-word shingle sets have Jaccard >= ``min_similarity``.
 
     Equal sets are merged first, so copies are compared once and expanded into pairs
-    only in the result. Two sets of that similarity share at least that part of the
-    larger one. So with shingles in one order, here from rare to common, they meet in
-    the few first ones of each: those are joined, and no pair is lost. Similarities
-    are then computed from the whole sets. Texts with fewer than three words have no
-    shingles and are skipped.
+    only in the result. Texts with fewer than three words have no shingles and are skipped.
     """
     signed = cut_lineage(
         docs.select(F.col(key).alias("k"), shingle_set()(F.col(text)).alias("_s")).select("k", "_s.*").where("digest is not null")
     )
-    sets = signed.groupBy("digest").agg(F.first("shingles").alias("shingles"), F.count("*").alias("copies"))
-    shingles = sets.select("digest", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
-    rare_first = Window.partitionBy("digest").orderBy("holders", "shingle")
-    needed = F.ceil(F.col("n") * min_similarity - 1e-9)
-    first = cut_lineage(
-        shingles.join(holders, "shingle").withColumn("place", F.row_number().over(rare_first))
-        .where((F.col("place") <= F.col("n") - needed + 1) & (F.col("holders") > 1)).select("digest", "n", "shingle")
-    )
-    a, b = (first.withColumnsRenamed({"digest": f"digest_{x}", "n": f"n_{x}"}) for x in "ab")
-    fitting = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * min_similarity - 1e-9
-    candidates = a.join(b, "shingle").where((F.col("digest_a") < F.col("digest_b")) & fitting).select("digest_a", "digest_b").distinct()
-    for x in "ab":
-        candidates = candidates.join(sets.select(F.col("digest").alias(f"digest_{x}"), F.col("shingles").alias(f"shingles_{x}")), f"digest_{x}")
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    similarity = common / (F.size("shingles_a") + F.size("shingles_b") - common)
-    alike = candidates.select("digest_a", "digest_b", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+    sets = signed.groupBy("digest").agg(F.first("shingles").alias("members"), F.count("*").alias("copies"))
+    alike = similar_sets(sets, min_similarity)
     copies = sets.where("copies > 1").select(F.col("digest").alias("digest_a"), F.col("digest").alias("digest_b"), F.lit(1.0).alias("similarity"))
     pairs = alike.unionByName(copies)
     for x in "ab":

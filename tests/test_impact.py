@@ -51,3 +51,37 @@ def test_citation_indices_match_brute_force(spark, sf01):
             counts = [len(citing[a]) for a in aids]
             expected.add((kind, holder, len(counts), sum(counts), brute_h(counts)))
     assert {tuple(r) for r in I.citation_indices(spark, sf01).collect()} == expected
+
+
+def test_a_lone_cited_paper_scores_one(spark):
+    papers = [("lone", 2001, 7), ("a", 2000, 4), ("b", 2000, 0), ("none", 2002, 0), ("undated", None, 3), ("unplaced", 2000, 50)]
+    fields = [("lone", "A"), ("lone", "B"), ("a", "A"), ("a", "C"), ("b", "A"), ("none", "A"), ("undated", "A")]
+    rows = I.normalised_citations(
+        spark.createDataFrame(papers, "aid string, year int, n_citations long"), spark.createDataFrame(fields, "aid string, field string")
+    ).collect()
+    assert {r.aid: (r.expected, r.score) for r in rows} == {"lone": (7.0, 1.0), "a": (3.0, 4 / 3), "b": (2.0, 0.0), "none": (0.0, None)}
+
+
+def test_normalised_citations_match_brute_force(spark, sf01):
+    letters = defaultdict(set)
+    for r in P.paper_subject_code_sync(spark, sf01).where("ts_arch is null").collect():
+        code = r.jel_code
+        if len(code) == 3 and code.isascii() and code[0].isalpha() and code[1:].isdigit():
+            letters[r.aid].add(code[0].upper())
+    paths = {r.aref: r.aid for r in A.article_registry(spark, sf01).collect()}
+    citing = defaultdict(set)
+    for r in C.graph(spark, sf01).collect():
+        if r.referent in paths:
+            citing[paths[r.referent]].add(r.referrer)
+    years = {r.aid: r.year for r in P.paper_core_history(spark, sf01).where("ts_arch is null").collect() if r.year and letters[r.aid]}
+    groups = defaultdict(list)
+    for aid, year in years.items():
+        for letter in letters[aid]:
+            groups[year, letter].append(len(citing[aid]))
+    got = I.field_normalised_citations(spark, sf01).collect()
+    assert {r.aid for r in got} == set(years)
+    for r in got:
+        means = [sum(g) / len(g) for g in (groups[r.year, letter] for letter in letters[r.aid])]
+        expected = sum(means) / len(means)
+        assert (r.year, r.n_citations) == (years[r.aid], len(citing[r.aid])) and abs(r.expected - expected) < 1e-9
+        assert r.score is None if expected == 0 else abs(r.score - r.n_citations / expected) < 1e-9
