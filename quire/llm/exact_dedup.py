@@ -19,9 +19,20 @@ from quire.llm.tables import read_table, stored
 
 
 def _named(parts: DataFrame, keys: list[str]) -> DataFrame:
-    """``parts`` with an integer ``name`` for each distinct value of ``keys``: the number of its first row."""
-    numbered = parts.select(*keys, F.monotonically_increasing_id().alias("number"))
-    return parts.join(numbered.groupBy(*keys).agg(F.min("number").alias("name")), keys)
+    """``parts`` with an integer ``name`` for each distinct value of ``keys``.
+
+    Values of several rows are named first, by an even number, and stored: the join that
+    looks them up can then split a value that a third of all rows share. A value of one
+    row needs no entry there; its row number makes an odd name.
+    """
+    numbered = parts.withColumn("number", F.monotonically_increasing_id())
+    repeated = stored(
+        numbered.groupBy(*keys).agg(F.min("number").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+        .select(*keys, (F.col("first") * 2).alias("shared_name")),
+        "repeated-names",
+    )
+    name = F.coalesce("shared_name", F.col("number") * 2 + 1).alias("name")
+    return numbered.join(repeated, keys, "left").select(*parts.columns, name)
 
 
 def text_identities(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
