@@ -13,7 +13,7 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import shingle_set, word_tokens
@@ -69,36 +69,51 @@ def _labelled_papers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, D
     return docs, letters
 
 
-def train_letter_model(docs: DataFrame, letters: DataFrame, min_lift: float = 2.5, min_count: int = 3):
-    """One-vs-rest Bernoulli Naive Bayes over informative tokens, for all letters at once.
+def train_letter_model(docs: DataFrame, letters: DataFrame):
+    """One-vs-rest Bernoulli Naive Bayes over all words, for all letters at once.
 
-    Token presence per document is counted with group-bys: document frequency
-    per token and co-occurrence per (letter, token). A token is a feature of
-    a letter when it occurs in at least ``min_count`` of the letter's papers
-    and is ``min_lift`` times more frequent there than overall; the many
-    uninformative words are left out, which keeps the model small and the
-    independence assumption from piling up noise.
+    How often a word and a letter meet is counted with group-bys. Every word has a
+    weight for every letter, multiplied by how far their counts rule out chance: with
+    G the statistic of the likelihood-ratio test of independence, and K what the best of
+    that many unrelated words would reach, the factor is G^4 / (G^4 + K^4). So the noise
+    of thousands of unrelated words doesn't pile up, and a word counts for a letter that
+    half of all papers have as it does for a rare one.
 
     Returns ``(weights, constants)``: weights (letter, token, w) added when a
     document holds the token, and per-letter constants (a list of at most 26
-    dicts) holding the prior and the weights of absent features.
+    dicts) holding the prior and the weights of absent words.
     """
     present = docs.select("aid", F.explode(F.array_distinct("tokens")).alias("token"))
+    per_letter = letters.groupBy("letter").agg(F.count("*").alias("nl")).collect()  # at most 26 rows
+    if not per_letter:
+        return docs.sparkSession.createDataFrame([], "letter string, token string, w double"), []
     n_docs = docs.count()
-    doc_freq = present.groupBy("token").agg(F.count("*").alias("df"))
-    per_letter = letters.groupBy("letter").agg(F.count("*").alias("nl"))
-    co = present.join(letters, "aid").groupBy("letter", "token").agg(F.count("*").alias("c"))
-    stats = co.join(doc_freq, "token").join(F.broadcast(per_letter), "letter")
-    lift = (F.col("c") / F.col("df")) / (F.col("nl") / F.lit(n_docs))
-    p1 = (F.col("c") + 1.0) / (F.col("nl") + 2.0)
-    p0 = (F.col("df") - F.col("c") + 1.0) / (F.lit(n_docs) - F.col("nl") + 2.0)
-    features = stats.where((F.col("c") >= min_count) & (lift >= min_lift)).select(
-        "letter", "token", (F.log(p1) - F.log(p0)).alias("w_in"), (F.log(1.0 - p1) - F.log(1.0 - p0)).alias("w_out")
-    ).persist()
+    doc_freq = cut_lineage(present.groupBy("token").agg(F.count("*").alias("df")))
+    chance = (2 * math.log(doc_freq.count() + 1)) ** 4
+    together = present.join(letters, "aid").groupBy("letter", "token").agg(F.count("*").alias("c"))
+    sizes = F.array(*[F.struct(F.lit(r.letter).alias("letter"), F.lit(r.nl).alias("nl")) for r in per_letter])
+    stats = doc_freq.select("token", "df", F.inline(sizes)).join(together, ["letter", "token"], "left").select(
+        "letter", "token", "df", "nl", F.coalesce("c", F.lit(0)).alias("c")
+    )
+    c, df, nl = F.col("c"), F.col("df"), F.col("nl")
+
+    def information(seen: Column, with_word: Column, with_letter: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * float(n_docs) / with_word / with_letter)).otherwise(0.0)
+
+    no_word, no_letter = n_docs - df, n_docs - nl
+    evidence = F.greatest(F.lit(0.0), 2 * (
+        information(c, df, nl) + information(df - c, df, no_letter)
+        + information(nl - c, no_word, nl) + information(no_letter - df + c, no_word, no_letter)
+    ))
+    p1 = (c + 1.0) / (nl + 2.0)
+    p0 = (df - c + 1.0) / (no_letter + 2.0)
+    trust = F.pow(evidence, 4) / (F.pow(evidence, 4) + chance)
+    features = cut_lineage(stats.select(
+        "letter", "token", (trust * F.log(p1 / p0)).alias("w_in"), (trust * F.log((1.0 - p1) / (1.0 - p0))).alias("w_out")
+    ))
     absent = {r.letter: r.w for r in features.groupBy("letter").agg(F.sum("w_out").alias("w")).collect()}
     constants = [
-        {"letter": r.letter, "base": math.log(r.nl / max(n_docs - r.nl, 1)) + absent.get(r.letter, 0.0)}
-        for r in per_letter.collect()
+        {"letter": r.letter, "base": math.log((r.nl + 1) / (n_docs - r.nl + 1)) + absent.get(r.letter, 0.0)} for r in per_letter
     ]
     weights = features.select("letter", "token", (F.col("w_in") - F.col("w_out")).alias("w"))
     return weights, constants
@@ -108,7 +123,7 @@ def score_letters(docs: DataFrame, weights: DataFrame, constants: list[dict]) ->
     """Log-odds of every letter for every document: (aid, letter, score).
 
     Each document is paired with every letter by exploding the (at most 26)
-    per-letter constants, not by a join; only the document's feature tokens
+    per-letter constants, not by a join; only the document's words
     are joined with the weights.
     """
     present = docs.select("aid", F.explode(F.array_distinct("tokens")).alias("token"))

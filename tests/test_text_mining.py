@@ -68,6 +68,26 @@ def test_letter_model_learns_signal_words(spark):
     assert f1 > 0.9
 
 
+def test_letter_of_half_of_all_papers_is_predicted_from_its_words(spark):
+    # Made-up corpus: half of the papers have letter H, one in twelve has R, and each letter has its own words.
+    rng = random.Random(6)
+    docs, labels = [], set()
+    for n in range(720):
+        words = [f"filler{rng.randrange(400)}" for _ in range(30)]
+        for letter, share in (("H", 1 / 2), ("R", 1 / 12), ("S", 1 / 3)):
+            if rng.random() < share:
+                labels.add((f"{n:04d}", letter))
+                words += rng.sample([f"sig{letter}{i}" for i in range(3)], 2)
+        docs.append((f"{n:04d}", words))
+    d = spark.createDataFrame(docs, "aid string, tokens array<string>")
+    known = spark.createDataFrame([x for x in labels if x[0] < "0600"], "aid string, letter string")
+    scores = T.score_letters(d.where("aid >= '0600'"), *T.train_letter_model(d.where("aid < '0600'"), known))
+    predicted = {(r.aid, r.letter) for r in scores.where("score > 0").collect()}
+    for letter in "HRS":
+        found, true = ({x for x in pairs if x[1] == letter and x[0] >= "0600"} for pairs in (predicted, labels))
+        assert 2 * len(found & true) / (len(found) + len(true)) > 0.9
+
+
 def test_similar_pairs_equal_brute_force(spark):
     # Made-up texts: families of copies and edits at every similarity, many right at the threshold.
     rng = random.Random(8)
