@@ -85,12 +85,17 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     ``doc_id``, any one. Null ids come last. An empty table gives no rows.
     """
     identities = stored(text_identities(docs), "identities")
-    groups = identities.groupBy("level", "name").agg(
-        F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size")
+    # Only groups of several rows are looked up, so that a group of a third of all rows can be split.
+    groups = stored(
+        identities.groupBy("level", "name").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
+        .where("group_size > 1"),
+        "groups",
     )
-    return identities.join(groups, ["level", "name"]).select(
-        "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256",
+    alone = F.col("keep").isNull()
+    return identities.join(groups, ["level", "name"], "left").select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
+        (alone | (F.col("row") == F.col("keep.row"))).alias("kept"), "text_sha256",
     )
 
 
