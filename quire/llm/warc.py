@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.tables import read_table
+from quire.llm.tables import read_table, stored
 from quire.session import new_run_folder
 
 REVISIT_PROFILE = b"http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -263,7 +263,8 @@ def with_revisits(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     keyed = records.withColumn("sha1", F.sha1(F.coalesce("payload", F.lit(b""))))
     alike = keyed.where(F.coalesce(F.octet_length("payload"), F.lit(0)) >= min_bytes).select("record_id", "sha1")
     last = alike.groupBy("sha1").agg(F.max("record_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = alike.join(last.drop("n"), "sha1").where("not record_id <=> refers_to").distinct()
+    # Stored, so that the join can split a payload that very many records share.
+    revisits = alike.join(stored(last.drop("n"), "repeated-payloads"), "sha1").where("not record_id <=> refers_to").distinct()
     revisits = revisits.withColumnsRenamed({"record_id": "again_id", "sha1": "again_sha1"})
     same = F.col("record_id").eqNullSafe(F.col("again_id")) & (F.col("sha1") == F.col("again_sha1"))
     return keyed.join(revisits, same, "left").drop("again_id", "again_sha1", "sha1")
