@@ -203,7 +203,9 @@ def near_duplicates(
     more = confirmed(pairs, "more-links")
     ends = stored(connected_components(links.unionByName(more)), "final-groups")
 
-    members = sketches.join(sets.select("low", "high", "set_id"), ["low", "high"], "left").join(
+    # Stored, so that the join can split a set that very many documents have.
+    names = stored(sets.select("low", "high", "set_id"), "set-names")
+    members = sketches.join(names, ["low", "high"], "left").join(
         ends.withColumnRenamed("node", "set_id"), "set_id", "left"
     )
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "set_id"))
