@@ -57,6 +57,8 @@ def render_with_spans(turns: list[Turn], template: Template) -> tuple[str, list[
     """(formatted conversation, place of each turn's text, first turn that changed earlier output).
 
     A turn whose output a later turn changed has no place. Places count code points.
+    Each turn renders everything up to it three times, so the time grows with the
+    square of the number of turns: seconds for a thousand turns, minutes for ten thousand.
     """
     before, spans, ends, rewriting = template([]), [], [], None
     for i, (role, text) in enumerate(turns):
