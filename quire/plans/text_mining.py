@@ -40,7 +40,7 @@ def similar_pairs(docs: DataFrame, key: str, text: str, min_similarity: float =
     copies = sets.where("copies > 1").select(F.col("digest").alias("digest_a"), F.col("digest").alias("digest_b"), F.lit(1.0).alias("similarity"))
     pairs = alike.unionByName(copies)
     for x in "ab":
-        pairs = pairs.join(signed.select(F.col("digest").alias(f"digest_{x}"), F.col("k").alias(f"k_{x}")), f"digest_{x}")
+        pairs = pairs.join(signed.select(F.col("digest").alias(f"digest_{x}"), F.col("k").alias(f"k_{x}")).hint("merge"), f"digest_{x}")
     return pairs.where((F.col("digest_a") != F.col("digest_b")) | (F.col("k_a") < F.col("k_b"))).select(
         F.least("k_a", "k_b").alias("key_a"), F.greatest("k_a", "k_b").alias("key_b"), "similarity"
     )

@@ -6,6 +6,7 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from quire.operators.history import current_rows
+from quire.operators.set_similarity import similar_sets
 from quire.plans import papers as P
 from quire.plans import text_mining as T
 
@@ -170,3 +171,13 @@ def test_every_coauthor_links_name_variants(spark, monkeypatch):
     monkeypatch.setattr(P, "member_versions", lambda feed, registry, kind: tables[kind])
     person = {r.author: r.person for r in T.author_disambiguation(spark, "").collect()}
     assert person["Doe, Jane"] == person["Doe, J."] != person["Doe, Jim"]
+
+
+def test_similar_sets_never_gathers_a_side_in_the_driver(spark, capsys):
+    sets = spark.range(40).selectExpr("cast(id as string) as digest", "array(id div 2, id div 2 + 100, id div 2 + 200) as members")
+    alike = similar_sets(sets, 0.8)
+    assert {(r.digest_a, r.digest_b) for r in alike.collect()} == {
+        tuple(sorted((str(k), str(k + 1)))) for k in range(0, 40, 2)
+    }
+    alike.explain()
+    assert "Broadcast" not in capsys.readouterr().out
