@@ -8,7 +8,7 @@ measure, a count) reach the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quire.session import cut_lineage
@@ -31,49 +31,51 @@ def pagerank(
     Returns ``node, score``.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    outdeg = e.groupBy("src").agg(F.count("*").alias("_out"))
-    weighted = cut_lineage(
-        e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("_out")).alias("w")).repartition("src")
+    ends = e.select(F.col("src").alias("node"), F.lit(1).alias("out")).unionAll(e.select(F.col("dst").alias("node"), F.lit(0).alias("out")))
+    nodes = cut_lineage(
+        ends.groupBy("node").agg(F.sum("out").alias("n_out")).select(F.monotonically_increasing_id().alias("id"), "node", "n_out")
     )
-    state = cut_lineage(
-        nodes.join(outdeg.select(F.col("src").alias("node"), "_out"), "node", "left").select(
-            "node", F.col("_out").isNull().alias("dangling")
-        ).repartition("node")
-    )
-    n = state.count()
+    n = nodes.count()
     if n == 0:
-        return state.select("node", F.lit(0.0).alias("score"))
-    ranks = cut_lineage(state.select("node", "dangling", F.lit(1.0 / n).alias("rank")))
-    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    # Links are kept as numbers, listed by the node that they leave. Both sides of every
+    # join grow with the graph, so none is broadcast.
+    numbered = e.join(nodes.select(F.col("node").alias("src"), F.col("id").alias("from"), "n_out").hint("merge"), "src").join(
+        nodes.select(F.col("node").alias("dst"), F.col("id").alias("to"), (F.col("n_out") > 0).alias("passes_on")).hint("merge"), "dst"
+    )
+    lists = cut_lineage(numbered.groupBy(F.col("from").alias("id"), "n_out", "passes_on").agg(F.collect_list("to").alias("to")))
+    base = (1.0 - damping) / n
+
+    def received(links: DataFrame, ranks: DataFrame) -> DataFrame:
+        shares = links.join(ranks.select("id", "rank").hint("merge"), "id").select(F.explode("to").alias("id"), (F.col("rank") / F.col("n_out")).alias("share"))
+        return shares.groupBy("id").agg(F.sum("share").alias("received"))
+
+    def scored(dangling_mass: float) -> Column:
+        return F.lit(base + damping * dangling_mass / n) + damping * F.coalesce(F.col("received"), F.lit(0.0))
+
+    # Only nodes with out-links pass scores on, so the rounds need no others. All scores
+    # sum to 1, which gives the mass of the rest.
+    inner = lists.where("passes_on")
+    ranks = cut_lineage(nodes.where("n_out > 0").select("id", F.lit(1.0 / n).alias("rank")))
+    mass = ranks.count() / n
     while True:
-        contrib = (
-            weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("_in"))
-        )
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = ranks.join(contrib, "node", "left").select(
-            "node", "dangling",
-            (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_prev"),
+        new = ranks.join(received(inner, ranks).hint("merge"), "id", "left").select(
+            "id", scored(1.0 - mass).alias("rank"), F.col("rank").alias("_prev")
         )
         # Each round reads the previous ranks twice, so an uncut plan would
         # double per round: every round is written to the checkpoint folder.
-        # The convergence measure and the dangling mass are observed while
-        # that write runs, so a round costs one job.
+        # The convergence measure and the mass are observed while that write
+        # runs, so a round costs one job.
         stats_of_round = Observation()
         new = cut_lineage(new.observe(
-            stats_of_round,
-            F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling"),
+            stats_of_round, F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("delta"), F.sum("rank").alias("mass")
         ))
         stats = stats_of_round.get
-        ranks = new.drop("_prev")
-        dangling_mass = stats["dangling"] or 0.0
-        if stats["delta"] is None or stats["delta"] < tol:
+        ranks, mass = new.drop("_prev"), stats["mass"] or 0.0
+        # The others change by no more than these do, all together.
+        if stats["delta"] is None or 2 * stats["delta"] < tol:
             break
-    return ranks.select("node", F.col("rank").alias("score"))
+    return nodes.join(received(lists, ranks).hint("merge"), "id", "left").select("node", scored(1.0 - mass).alias("score"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
