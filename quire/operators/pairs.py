@@ -7,10 +7,10 @@ for items x < y, how many groups hold both?
 Joining the membership table with itself on the group emits every pair of every
 group, so a group with a tenth of all items would dominate. But a pair that
 shares ``min_shared`` groups also shares one that is not among the
-``min_shared - 1`` largest groups of either item. Leaving those out of the search,
-and only there, loses no pair; the found pairs are then counted over all groups.
-With ``min_shared`` 1 nothing is left out: every pair of every group is part of
-the answer.
+``min_shared - 1`` largest groups of either item. Leaving out those that are large,
+and only in the search, loses no pair; what the found pairs share of the large
+groups is then looked up. With ``min_shared`` 1 nothing is left out: every pair of
+every group is part of the answer.
 """
 
 from __future__ import annotations
@@ -18,36 +18,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.session import cut_lineage
 
-def shared_group_pairs(memberships: DataFrame, group: str, item: str, min_shared: int = 1) -> DataFrame:
+#: Groups with more items count as large: their pairs are searched only where an item has several of them.
+LARGE_GROUP = 1000
+
+#: Pairs that one task counts, so that its counts fit in memory.
+PAIRS_PER_TASK = 1_000_000
+
+
+def shared_group_pairs(
+    memberships: DataFrame, group: str, item: str, min_shared: int = 1, large_group: int = LARGE_GROUP
+) -> DataFrame:
     """Pairs (item_a < item_b) with the number of distinct groups holding both.
 
     ``memberships`` has columns ``group`` and ``item``; NULLs are ignored.
     Returns item_a, item_b, n_shared for pairs with n_shared >= min_shared.
+    ``large_group`` changes the cost, not the result.
     """
     m = memberships.select(F.col(group).alias("g"), F.col(item).alias("i")).where(
         F.col("g").isNotNull() & F.col("i").isNotNull()
     ).distinct()
-    # Counts come from partially aggregated group-bys, so a hot item or group
-    # never has to fit in one task.
-    degrees = m.groupBy("i").agg(F.count("*").alias("n_groups")).where(F.col("n_groups") >= min_shared)
-    sizes = m.groupBy("g").agg(F.count("*").alias("size")).where(F.col("size") >= 2)
-    searched = m.join(degrees, "i").join(sizes, "g")
-    if min_shared > 1:
-        largest = Window.partitionBy("i").orderBy(F.desc("size"), F.desc("g"))
-        searched = searched.withColumn("place", F.row_number().over(largest)).where(F.col("place") >= min_shared)
-    left = searched.select("g", F.col("i").alias("item_a"), F.col("n_groups").alias("n_a"))
-    right = searched.select("g", F.col("i").alias("item_b"), F.col("n_groups").alias("n_b"))
-    met = left.join(right, "g").where(F.col("item_a") < F.col("item_b"))
     if min_shared == 1:
-        return met.groupBy("item_a", "item_b").agg(F.count("*").alias("n_shared"))
-
-    # Each found pair lists the groups of its item with fewer ones and keeps those of the other.
-    fewer_a = F.col("n_a") <= F.col("n_b")
-    found = met.select(
-        "item_a", "item_b",
-        F.when(fewer_a, F.col("item_a")).otherwise(F.col("item_b")).alias("i"),
-        F.when(fewer_a, F.col("item_b")).otherwise(F.col("item_a")).alias("other"),
-    ).distinct()
-    both = found.join(m, "i").join(m.withColumnRenamed("i", "other"), ["g", "other"], "left_semi")
-    return both.groupBy("item_a", "item_b").agg(F.count("*").alias("n_shared")).where(F.col("n_shared") >= min_shared)
+        sizes = m.groupBy("g").agg(F.count("*").alias("size")).where(F.col("size") >= 2)
+        several = m.join(sizes, "g").select("g", "i")
+        met = several.withColumnRenamed("i", "item_a").join(several.withColumnRenamed("i", "item_b"), "g")
+        return met.where(F.col("item_a") < F.col("item_b")).groupBy("item_a", "item_b").agg(F.count("*").alias("n_shared"))
+
+    sizes = m.groupBy("g").agg(F.count("*").alias("size"))
+    listed_pairs = sizes.where(F.col("size") <= large_group).agg(F.sum(F.col("size") * (F.col("size") - 1) / 2)).first()[0] or 0
+    # At most one group per ``large_group`` memberships, so few enough for every task.
+    large = F.broadcast(sizes.where(F.col("size") > large_group))
+    marked = m.join(large, "g", "left")  # size is NULL for all other groups
+    # Items are numbered from few groups to many. The remainder by ``base`` tells how many of them are large.
+    base = min_shared + 1
+    items = cut_lineage(
+        marked.groupBy("i").agg(F.count("*").alias("n_groups"), F.count("size").alias("n_large"))
+        .where(F.col("n_groups") >= min_shared).orderBy("n_groups", "i")
+        .select("i", (F.monotonically_increasing_id() * base + F.least("n_large", F.lit(min_shared))).alias("id"))
+    )
+    numbered = marked.join(items.hint("merge"), "i").select("g", "id", "size")
+
+    # Each item lists its companions with higher numbers, so one in very many groups has few to list.
+    groups = numbered.where("size is null").groupBy("g").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    companions = groups.select("ids", F.posexplode("ids").alias("place", "a")).where(F.col("place") < F.size("ids") - 1).select(
+        "a", F.slice("ids", F.col("place") + 2, F.size("ids")).alias("others"), F.lit(1).alias("n")
+    )
+    in_large = numbered.where("size is not null")
+    largest = Window.partitionBy("id").orderBy(F.desc("size"), F.desc("g"))
+    searched = in_large.withColumn("place", F.row_number().over(largest)).where(F.col("place") >= min_shared)
+    met = searched.select("g", F.col("id").alias("a")).join(searched.select("g", F.col("id").alias("b")), "g").where("a < b")
+    listed = companions.unionByName(met.select("a", F.array("b").alias("others"), F.lit(0).alias("n")))
+    # Dealt out by item while still lists, which take a fraction of the space of pairs.
+    dealt = listed.repartition(int(listed_pairs // PAIRS_PER_TASK) + 1, "a")
+    counted = dealt.select("a", F.explode("others").alias("b"), "n").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    possible = counted.where(F.col("n") + F.least(F.col("a") % base, F.col("b") % base) >= min_shared)
+
+    of_a = in_large.select(F.col("id").alias("a"), "g")
+    of_b = in_large.select(F.col("id").alias("b"), "g", F.lit(1).alias("both"))
+    pairs = possible.join(of_a, "a", "left").join(of_b, ["b", "g"], "left").groupBy("a", "b").agg(
+        (F.first("n") + F.count("both")).alias("n_shared")
+    ).where(F.col("n_shared") >= min_shared)
+    for x in "ab":
+        pairs = pairs.join(items.select(F.col("id").alias(x), F.col("i").alias(f"i_{x}")).hint("merge"), x)
+    return pairs.select(F.least("i_a", "i_b").alias("item_a"), F.greatest("i_a", "i_b").alias("item_b"), "n_shared")

@@ -54,6 +54,15 @@ def test_shared_pairs_exact_with_hot_groups(spark, min_shared):
     assert got == brute_pairs(rows, min_shared)
 
 
+def test_shared_pairs_do_not_depend_on_what_counts_as_large(spark):
+    # Made-up memberships: pairs are found whichever groups count as large.
+    rows = [(f"g{g}", f"i{i:02d}") for g in range(9) for i in range(14) if (i * 7 + g * g) % (g + 2) < 2]
+    df = spark.createDataFrame(rows, "g string, i string")
+    for large_group in (1, 4, 1000):
+        got = [tuple(r) for r in shared_group_pairs(df, "g", "i", 3, large_group).collect()]
+        assert len(got) == len(set(got)) and set(got) == brute_pairs(rows, 3)
+
+
 def test_cocitation_matches_brute_force(spark, sf01, edges):
     got = {tuple(r) for r in C.cocitation_pairs(spark, sf01).collect()}
     assert got == brute_pairs(edges, 3)
