@@ -21,7 +21,7 @@ from quire.operators.graph import connected_components
 from quire.operators.history import current_rows
 from quire.operators.set_similarity import similar_sets
 from quire.plans import papers as P
-from quire.session import cut_lineage
+from quire.session import cap_arrow_batch, cut_lineage
 
 # ---------------------------------------------------------------- near duplicates
 
@@ -172,6 +172,7 @@ def paper_topic_clusters(spark: SparkSession, tables_dir: str, k: int = 20, seed
     clustered with k-means (k-means|| start). Each topic is described by its five
     words with the most papers times IDF. Papers without words are topic -1.
     """
+    cap_arrow_batch(spark)
     core = current_rows(P._core(spark, tables_dir))
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("abstract", F.lit("")))
     # Written once: the IDF and every k-means round pass over the words.

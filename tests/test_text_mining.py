@@ -181,3 +181,12 @@ def test_similar_sets_never_gathers_a_side_in_the_driver(spark, capsys):
     }
     alike.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def test_topics_take_few_texts_at_a_time(spark, sf001):
+    spark.conf.set(BATCH_ROWS, "10000")
+    T.paper_topic_clusters(spark, sf001, k=2)
+    assert int(spark.conf.get(BATCH_ROWS)) <= 256
