@@ -13,7 +13,7 @@ from quire.operators.set_similarity import similar_sets
 from quire.plans import articles as A
 from quire.plans import citations as C
 from quire.plans import papers as P
-from quire.session import cut_lineage, new_run_folder
+from quire.session import cap_arrow_batch, cut_lineage, new_run_folder
 from quire.sources.feeds import JOURNAL_FEED, PAPER_FEED, read_feed
 from quire.streaming.jobs import metric_versions_of
 from quire.streaming.pipelines import JournalPipeline
@@ -76,6 +76,7 @@ def same_works(papers: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     Words are hashed together with title and year, so sets of different titles share
     nothing, and a title that thousands of papers bear is searched by its rare words.
     """
+    cap_arrow_batch(papers.sparkSession)
     titled = papers.where("title is not null").select(
         "aid", "year", normalize_title("title").alias("title"), F.array_distinct(word_tokens("abstract")).alias("words")
     ).where(F.size("words") > 0)

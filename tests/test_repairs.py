@@ -114,3 +114,11 @@ def test_citations_are_counted_per_work(spark, sf01):
         papers[w] += 1
     expected = {(aid, w, papers[w], len(citing[w] - {w})) for aid, w in work.items()}
     assert {tuple(r) for r in merged_works(spark, sf01).collect()} == expected
+
+
+def test_same_works_takes_few_texts_at_a_time(spark):
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(rows, "10000")
+    papers = spark.createDataFrame([("a", "T", 2000, "one two"), ("b", "t", 2000, "two one")], "aid string, title string, year int, abstract string")
+    assert {tuple(r) for r in same_works(papers).collect()} == {("a", "a"), ("b", "a")}
+    assert int(spark.conf.get(rows)) <= 256
