@@ -32,6 +32,7 @@ def similar_pairs(docs: DataFrame, key: str, text: str, min_similarity: float =
     Equal sets are merged first, so copies are compared once and expanded into pairs
     only in the result. Texts with fewer than three words have no shingles and are skipped.
     """
+    cap_arrow_batch(docs.sparkSession)
     signed = cut_lineage(
         docs.select(F.col(key).alias("k"), shingle_set()(F.col(text)).alias("_s")).select("k", "_s.*").where("digest is not null")
     )
@@ -58,6 +59,7 @@ def near_duplicate_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _labelled_papers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(papers with title/abstract tokens, their subject letters)."""
+    cap_arrow_batch(spark)
     feed, registry = P._inputs(spark, tables_dir)
     core = current_rows(P.core_versions(feed, registry)).where(F.col("abstract").isNotNull())
     codes = current_rows(P.member_versions(feed, registry, "subject_codes"))

@@ -190,3 +190,9 @@ def test_topics_take_few_texts_at_a_time(spark, sf001):
     spark.conf.set(BATCH_ROWS, "10000")
     T.paper_topic_clusters(spark, sf001, k=2)
     assert int(spark.conf.get(BATCH_ROWS)) <= 256
+
+
+def test_classifier_takes_few_texts_at_a_time(spark, sf001):
+    spark.conf.set(BATCH_ROWS, "10000")
+    T.subject_code_classifier(spark, sf001)
+    assert int(spark.conf.get(BATCH_ROWS)) <= 256
