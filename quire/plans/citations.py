@@ -22,12 +22,10 @@ from quire.sources.feeds import CITATION_EDGES, REFERENCE_EDGES, read_feed
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def build_graph(references: DataFrame, citations: DataFrame) -> DataFrame:
-    """Distinct (referrer, referent) pairs with provenance and first sighting.
+def links(references: DataFrame, citations: DataFrame) -> DataFrame:
+    """The links of both feeds, one row per sighting.
 
-    Pairs with a NULL or empty side, or a self-link, are dropped. One
-    partially aggregated group-by on the pair, so a heavily cited item is
-    spread over tasks by its citing side.
+    Those with a NULL or empty side, or from an item to itself, are dropped.
     """
     refs = references.select(
         "referrer", "referent", "load_ts", F.lit(True).alias("_r"), F.lit(False).alias("_c")
@@ -36,18 +34,30 @@ def build_graph(references: DataFrame, citations: DataFrame) -> DataFrame:
         strip_html_suffix("referrer").alias("referrer"), "referent", "load_ts",
         F.lit(False).alias("_r"), F.lit(True).alias("_c"),
     )
-    edges = refs.unionByName(cits).where(
+    return refs.unionByName(cits).where(
         F.col("referrer").isNotNull() & F.col("referent").isNotNull()
         & (F.col("referrer") != "") & (F.col("referent") != "")
         & (F.col("referrer") != F.col("referent"))
     )
-    return edges.groupBy("referrer", "referent").agg(
+
+
+def build_graph(references: DataFrame, citations: DataFrame) -> DataFrame:
+    """Distinct (referrer, referent) pairs with provenance and first sighting.
+
+    One partially aggregated group-by on the pair, so a heavily cited item is
+    spread over tasks by its citing side.
+    """
+    return links(references, citations).groupBy("referrer", "referent").agg(
         F.max("_r").alias("in_references"), F.max("_c").alias("in_citations"), F.min("load_ts").alias("first_seen")
     )
 
 
+def _feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_feed(spark, tables_dir, REFERENCE_EDGES), read_feed(spark, tables_dir, CITATION_EDGES)
+
+
 def graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_graph(read_feed(spark, tables_dir, REFERENCE_EDGES), read_feed(spark, tables_dir, CITATION_EDGES))
+    return build_graph(*_feeds(spark, tables_dir))
 
 
 def counts(g: DataFrame) -> DataFrame:
@@ -109,21 +119,14 @@ def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cocitation_pairs(spark: SparkSession, tables_dir: str, min_shared: int = 3) -> DataFrame:
     """Pairs of items cited together by at least ``min_shared`` citing items."""
-    pairs = shared_group_pairs(graph(spark, tables_dir), "referrer", "referent", min_shared)
-    return pairs.select("item_a", "item_b", "n_shared")
+    return shared_group_pairs(links(*_feeds(spark, tables_dir)), "referrer", "referent", min_shared)
 
 
 def bibliographic_coupling(spark: SparkSession, tables_dir: str, min_shared: int = 3) -> DataFrame:
     """Pairs of citing items sharing at least ``min_shared`` references, with Jaccard."""
-    g = graph(spark, tables_dir)
-    pairs = shared_group_pairs(g, "referent", "referrer", min_shared)
-    degree = g.groupBy("referrer").agg(F.count("*").alias("_d"))
-    da = degree.select(F.col("referrer").alias("item_a"), F.col("_d").alias("_da"))
-    db = degree.select(F.col("referrer").alias("item_b"), F.col("_d").alias("_db"))
-    return pairs.join(da, "item_a").join(db, "item_b").select(
-        "item_a", "item_b", "n_shared",
-        (F.col("n_shared") / (F.col("_da") + F.col("_db") - F.col("n_shared"))).alias("jaccard"),
-    )
+    pairs = shared_group_pairs(links(*_feeds(spark, tables_dir)), "referent", "referrer", min_shared, with_sizes=True)
+    either = F.col("groups_a") + F.col("groups_b") - F.col("n_shared")
+    return pairs.select("item_a", "item_b", "n_shared", (F.col("n_shared") / either).alias("jaccard"))
 
 
 def citation_pagerank(spark: SparkSession, tables_dir: str, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
+from quire.operators import pairs
 from quire.operators.pairs import shared_group_pairs
 from quire.plans import citations as C
 
@@ -63,6 +64,22 @@ def test_shared_pairs_do_not_depend_on_what_counts_as_large(spark):
         assert len(got) == len(set(got)) and set(got) == brute_pairs(rows, 3)
 
 
+def test_texts_with_the_same_short_name_stay_apart(spark, monkeypatch):
+    # Made-up memberships; the first names given are so short that many texts share one.
+    rows = [(f"g{g}", f"i{i}") for g in range(6) for i in range(8) if (i + g) % 3] * 2
+    name = pairs.short_name
+    monkeypatch.setattr(pairs, "short_name", lambda text, salt: name(text, salt) if salt else name(text, 0) % 4)
+    got = shared_group_pairs(spark.createDataFrame(rows, "g string, i string"), "g", "i", 3, with_sizes=True).collect()
+    groups = {i: len({g for g, x in rows if x == i}) for _, i in rows}
+    assert {tuple(r) for r in got} == {(a, b, n, groups[a], groups[b]) for a, b, n in brute_pairs(set(rows), 3)}
+
+
+@pytest.mark.parametrize("query", [C.cocitation_pairs, C.bibliographic_coupling])
+def test_pairs_are_searched_without_the_texts_of_the_feeds(spark, sf01, query):
+    # The feeds are read before the search, which moves short names only.
+    assert not [f for f in query(spark, sf01).inputFiles() if "_edges" in f]
+
+
 def test_cocitation_matches_brute_force(spark, sf01, edges):
     got = {tuple(r) for r in C.cocitation_pairs(spark, sf01).collect()}
     assert got == brute_pairs(edges, 3)
