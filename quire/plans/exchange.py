@@ -24,12 +24,17 @@ def exchange_feed(spark: SparkSession, feed: DataFrame, name: str, root: str) ->
     """Write ``feed`` as files below ``root``, load them back and land the latest load.
 
     Rejected records go to ``rejects/<name>`` with a reason, the accepted rows of
-    the feed's latest load to ``landing/<name>``. Returns all accepted rows with
+    the feed's latest load to ``landing/<name>``. Records whose values have types are
+    kept as text in ``records/<name>``. Returns all accepted rows with
     ``in_landing``.
     """
     columns, types, sep, load = FILES[name]
     write_loads(feed.select(*columns, load), f"{root}/files/{name}", sep, load)
     records, misfits = read_loads(spark, f"{root}/files/{name}", columns, sep, load)
+    if types:
+        # Stored first: every check of a value would otherwise split its whole line again.
+        records.write.parquet(f"{root}/records/{name}")
+        records = spark.read.schema(records.schema).parquet(f"{root}/records/{name}")
     accepted, rejected = coerce(records, types) if types else (records, None)
     misfits.write.parquet(f"{root}/rejects/{name}/kind=lines")
     if rejected is not None:

@@ -45,6 +45,13 @@ def test_any_text_comes_back_and_only_the_latest_load_lands(spark):
     assert [(r.aref, r.year, r.date) for r in got if r.in_landing] == [("ok", 12, dt.date(2024, 2, 29))]
 
 
+def test_lines_are_split_once(spark):
+    # Values are checked on stored records: the result does not go back to the lines.
+    feed = spark.createDataFrame([(*paper(aref="a", year="12"), dt.datetime(2024, 1, 1))], ", ".join(f"{c} string" for c in PAPER_COLUMNS) + ", load_ts timestamp_ntz")
+    got = exchange_feed(spark, feed, "paper_feed", new_run_folder(spark, "exchange-test"))
+    assert got.inputFiles() and not [f for f in got.inputFiles() if "/files/" in f]
+
+
 def test_lines_with_a_wrong_number_of_values_are_rejected(spark):
     path = new_run_folder(spark, "exchange-test")
     spark.createDataFrame([("a\tb",), ("a",), ("a\tb\tc",)], "value string").write.text(f"{path}/load=2024-01-01 00%3A00%3A00")
